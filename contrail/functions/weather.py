@@ -23,12 +23,14 @@ def weather_flag_columns(value: str | Column, cuts=WEATHER_CUTS) -> dict[str, Co
     w = _col(value)
     finite = ~F.isnan(w)
     low, high = cuts
-    return {
+    flags = {
         "is_clear": w.isNull() | (w == 0),
         "is_showers": finite & (w > 0) & (w < low),
         "is_storm": finite & (w >= low) & (w < high),
         "is_snow": finite & (w >= high),
     }
+    # A blank value is clear and in no other band.
+    return {k: F.coalesce(v, F.lit(False)) for k, v in flags.items()}
 
 
 def weather_band(value: str | Column, cuts=WEATHER_CUTS) -> Column:

@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["flight_records", "flight_csv_lines", "flight_schedule", "carriers"]
@@ -22,7 +23,9 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if isinstance(v, np.generic):
+        v = v.item()
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -49,9 +52,7 @@ def _sort_key(row):
 def rows_of(df_pd: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in df_pd.itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(v, (list, tuple)) and not hasattr(v, "tolist")
-                                        and pd.isna(v) and not isinstance(v, float)) else v)
-                         for v in rec))
+        out.append(tuple(_norm(v) for v in rec))
     return sorted(out, key=_sort_key)
 
 
@@ -66,10 +67,12 @@ def close(a, b, tol=1e-9) -> bool:
 
 
 def assert_same(spark_df, sql: str, base_dir: str, tol: float = 1e-9) -> int:
-    got_pd = spark_df.toPandas()
-    want_pd = duck(base_dir).execute(sql).df()
-    assert list(got_pd.columns) == list(want_pd.columns), (list(got_pd.columns), list(want_pd.columns))
-    got, want = rows_of(got_pd), rows_of(want_pd)
+    rel = duck(base_dir).execute(sql)
+    want_cols = [d[0] for d in rel.description]
+    want_raw = rel.fetchall()
+    assert spark_df.columns == want_cols, (spark_df.columns, want_cols)
+    got = sorted((tuple(_norm(v) for v in r) for r in spark_df.collect()), key=_sort_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in want_raw), key=_sort_key)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert all(close(x, y, tol) for x, y in zip(g, w)), (g, w)
