@@ -524,3 +524,72 @@ def run_assemble_feature_vector(spark, base_dir):
 
 def run_one_hot_schedule_categories(spark, base_dir):
     return one_hot_schedule_categories(T.flight_schedule(spark, base_dir), T.flight_records(spark, base_dir))
+
+
+# --- features straight from raw CSV lines ----------------------------------------
+
+CSV_FEATURE_COLUMNS = ["line_id", "airline", "origin", "dest", "month", "day_of_week",
+                       "hist_origin_delay", "hist_route_delay", "holiday_flag", "is_clear",
+                       "is_showers", "is_storm", "is_snow", "hour", "time_bin",
+                       "origin_congestion", "dest_congestion", "delayed"]
+
+
+def csv_flight_features(lines: DataFrame) -> DataFrame:
+    """The full feature table computed from raw CSV lines, one row per accepted line.
+
+    History means also count short rows (13 to 28 fields with a usable
+    delay), which yield no feature row; caps and congestion count accepted
+    rows only.  The weather band comes from the weather field, blank = clear.
+    """
+    from contrail.sources import csv_lines as CL
+    classified = CL.classify(lines)
+    typed = CL.typed_rows(classified)
+    rows = typed.select("line_id", "fl_date", "airline", "origin", "dest",
+                        F.col("dep_delay").alias("d"), "crs_dep_time", "distance", "weather_value")
+    stats = S.DelayStatistics(CL.history_rows(classified), cap_rows=rows)
+    return full_features(rows, stats, ["line_id"]).select(*CSV_FEATURE_COLUMNS)
+
+
+def _csv_features_sql() -> str:
+    from contrail.sources.csv_lines import CLASSIFIED_LINES_SQL, _finite_sql, _zero_sql
+    return f"""
+WITH {CLASSIFIED_LINES_SQL},
+a AS (SELECT line_id, parsed_date AS fl_date, f[4] AS airline, f[7] AS origin, f[9] AS dest,
+             {_zero_sql('f[11]')} AS crs, {_zero_sql('f[13]')} AS d, {_finite_sql('f[29]')} AS w
+      FROM o WHERE outcome = 'accepted'),
+hrows AS (SELECT f[7] AS origin, f[9] AS dest, {_zero_sql('f[13]')} AS d FROM o
+          WHERE outcome IN ('accepted', 'short_row')),
+oh AS (SELECT origin, AVG(d) AS ho FROM hrows GROUP BY 1),
+rh AS (SELECT origin, dest, AVG(d) AS hr FROM hrows GROUP BY 1, 2),
+ot AS (SELECT origin FROM (SELECT origin, COUNT(*) AS n FROM a GROUP BY 1) ORDER BY n DESC, origin LIMIT 30),
+dt AS (SELECT dest FROM (SELECT dest, COUNT(*) AS n FROM a GROUP BY 1) ORDER BY n DESC, dest LIMIT 30),
+g AS (SELECT a.*, COALESCE(oh.ho, 0.0) AS ho, COALESCE(rh.hr, 0.0) AS hr,
+             CASE WHEN ot.origin IS NOT NULL THEN a.origin ELSE 'other' END AS co,
+             CASE WHEN dt.dest IS NOT NULL THEN a.dest ELSE 'other' END AS cd,
+             CAST(trunc(crs / 100) AS INTEGER) AS hour
+      FROM a LEFT JOIN oh ON a.origin = oh.origin LEFT JOIN rh ON a.origin = rh.origin AND a.dest = rh.dest
+             LEFT JOIN ot ON a.origin = ot.origin LEFT JOIN dt ON a.dest = dt.dest),
+oc AS (SELECT co, COUNT(*) AS n FROM g GROUP BY 1),
+dc AS (SELECT cd, COUNT(*) AS n FROM g GROUP BY 1)
+SELECT line_id, airline, g.co AS origin, g.cd AS dest,
+       CAST(COALESCE(month(fl_date), 0) AS FLOAT) AS month,
+       CAST(COALESCE(isodow(fl_date) - 1, 0) AS FLOAT) AS day_of_week,
+       CAST(ho AS FLOAT) AS hist_origin_delay, CAST(hr AS FLOAT) AS hist_route_delay,
+       CAST(CASE WHEN ({C.federal_holiday_name_sql('fl_date')}) IS NOT NULL THEN 1 ELSE 0 END AS FLOAT) AS holiday_flag,
+       CAST(CASE WHEN w IS NULL OR w = 0 THEN 1 ELSE 0 END AS FLOAT) AS is_clear,
+       CAST(CASE WHEN w > 0 AND w < 15 THEN 1 ELSE 0 END AS FLOAT) AS is_showers,
+       CAST(CASE WHEN w >= 15 AND w < 40 THEN 1 ELSE 0 END AS FLOAT) AS is_storm,
+       CAST(CASE WHEN w >= 40 THEN 1 ELSE 0 END AS FLOAT) AS is_snow,
+       hour, CAST(CASE WHEN hour < 6 THEN 0 WHEN hour < 12 THEN 1 WHEN hour < 18 THEN 2 ELSE 3 END AS INTEGER) AS time_bin,
+       CAST(oc.n AS FLOAT) AS origin_congestion, CAST(dc.n AS FLOAT) AS dest_congestion,
+       CAST(CASE WHEN d >= 15 THEN 1 ELSE 0 END AS FLOAT) AS delayed
+FROM g JOIN oc ON g.co = oc.co JOIN dc ON g.cd = dc.cd
+"""
+
+
+#: The CSV feature table in plain SQL.
+CSV_FLIGHT_FEATURES_SQL = _csv_features_sql()
+
+
+def run_csv_flight_features(spark, base_dir):
+    return csv_flight_features(T.flight_csv_lines(spark, base_dir))

@@ -26,3 +26,9 @@ def test_feature_matches_sql(spark, data_dir, name, folder):
     run, sql = CASES[name]
     base = os.path.join(data_dir, folder)
     assert assert_same(run(spark, base), sql, base, tol=1e-6) > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_csv_features_match_sql(spark, data_dir, folder):
+    base = os.path.join(data_dir, folder)
+    assert assert_same(FT.run_csv_flight_features(spark, base), FT.CSV_FLIGHT_FEATURES_SQL, base, tol=1e-6) > 0
