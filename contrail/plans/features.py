@@ -424,6 +424,18 @@ FROM c
 """
 
 
+#: Stand-in for the empty category inside encoders, whose attribute names
+#: must not be empty.  NUL sorts directly after the empty string, so the
+#: frequency-then-text order of the categories is unchanged.
+EMPTY_CATEGORY = "\u0000"
+
+
+def encodable(df: DataFrame, columns) -> DataFrame:
+    """Add ``<col>_cat`` copies of category columns with '' replaced for encoders."""
+    return df.withColumns({f"{c}_cat": F.when(F.col(c) == "", F.lit(EMPTY_CATEGORY)).otherwise(F.col(c))
+                           for c in columns})
+
+
 def category_indexer(columns=tuple(CATEGORY_COLUMNS), handle_invalid: str = "skip") -> StringIndexer:
     """A multi-column StringIndexer: descending frequency, ties alphabetical."""
     return StringIndexer(inputCols=list(columns), outputCols=[f"{c}_idx" for c in columns],
@@ -450,14 +462,15 @@ def one_hot_schedule_categories(schedule: DataFrame, records: DataFrame) -> Data
     seen there keeps the extra last index, which the dropped last slot turns
     into an all-zero vector.
     """
-    feats = build_flight_features(records)
     cols = ["airline", "origin", "dest"]
-    indexer = category_indexer(cols, handle_invalid="keep")
+    feats = encodable(build_flight_features(records), cols)
+    indexer = StringIndexer(inputCols=[f"{c}_cat" for c in cols], outputCols=[f"{c}_idx" for c in cols],
+                            stringOrderType="frequencyDesc", handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in cols], outputCols=[f"{c}_vec" for c in cols],
                             dropLast=True, handleInvalid="keep")
     model = Pipeline(stages=[indexer, encoder]).fit(feats)
     stats = S.DelayStatistics(flight_rows(records))
-    legs = stats.cap(schedule_rows(schedule))
+    legs = encodable(stats.cap(schedule_rows(schedule)), cols)
     encoded = model.transform(legs)
     parts = []
     for c in cols:
