@@ -81,7 +81,11 @@ def prepare(records: DataFrame, stats_from: str = "all", seed: int = SEED) -> Pr
     feats = _split_features(records, stats_from, seed)
     train = feats.filter(F.col("split") == "train")
     test = feats.filter(F.col("split") == "test")
-    balanced = stable(SM.balance_classes(train, LABEL, seed, key=["row_key"]))
+    balanced = SM.balance_classes(train, LABEL, seed, key=["row_key"])
+    # Every fit iterates over these rows many times, so spread them over all
+    # task slots once, before they are materialised.
+    parallelism = records.sparkSession.sparkContext.defaultParallelism
+    balanced = stable(balanced.repartition(max(parallelism, balanced.rdd.getNumPartitions())))
     indexer = FT.category_indexer(handle_invalid="skip").fit(balanced)
     assembler = FT.vector_assembler()
     train_vec = stable(assembler.transform(indexer.transform(balanced)).select("features", LABEL))
