@@ -9,13 +9,11 @@
 
 from __future__ import annotations
 
-import os
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import records as R
+from contrail.sources import snapshots
 from contrail.sources import tables as T
 
 DEDUPE_COLUMNS = ["fl_date", "airline_code", "fl_number", "origin", "dest", "crs_dep_time",
@@ -42,44 +40,24 @@ def write_validated(records: DataFrame, clean_path: str, quarantine_path: str,
 
 # --- the keyed leg table -----------------------------------------------------------
 
-_VERSION = re.compile(r"^v(\d{8})$")
-
-
-def _versions(table_dir: str) -> list[int]:
-    if not os.path.isdir(table_dir):
-        return []
-    found = []
-    for name in os.listdir(table_dir):
-        m = _VERSION.match(name)
-        if m and os.path.exists(os.path.join(table_dir, name, "_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
-
-
 def current_leg_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The latest complete snapshot of the leg table, or None when empty."""
-    versions = _versions(table_dir)
-    if not versions:
-        return None
-    return spark.read.parquet(os.path.join(table_dir, f"v{versions[-1]:08d}"))
+    return snapshots.read_latest(spark, table_dir)
 
 
-def merge_into_leg_table(spark: SparkSession, delivery: DataFrame, table_dir: str) -> str:
+def merge_into_leg_table(spark: SparkSession, delivery: DataFrame, table_dir: str,
+                         number: int | None = None) -> str:
     """Merge a delivery into the leg table under ``table_dir``.
 
     The merged table is the latest version of every leg over the current
-    snapshot plus the delivery; it is written as a new snapshot folder and
-    becomes current only once complete (its ``_SUCCESS`` marker exists), so a
-    job lost midway leaves the previous snapshot in place.  Re-running the
-    same delivery gives the same table.  Returns the new snapshot's path.
+    snapshot plus the delivery, written as a new snapshot that becomes current
+    only once complete, so a job lost midway leaves the previous snapshot in
+    place.  Re-running the same delivery gives the same table.  Returns the
+    new snapshot's path.
     """
     current = current_leg_table(spark, table_dir)
     combined = delivery if current is None else current.unionByName(delivery.select(*current.columns))
-    merged = R.latest_versions(combined)
-    versions = _versions(table_dir)
-    target = os.path.join(table_dir, f"v{(versions[-1] + 1) if versions else 1:08d}")
-    merged.write.mode("overwrite").parquet(target)
-    return target
+    return snapshots.write_next(R.latest_versions(combined), table_dir, number)
 
 
 # --- entry points -----------------------------------------------------------------
