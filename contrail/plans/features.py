@@ -550,12 +550,17 @@ CSV_FEATURE_COLUMNS = ["line_id", "airline", "origin", "dest", "month", "day_of_
 def csv_flight_features(lines: DataFrame) -> DataFrame:
     """The full feature table computed from raw CSV lines, one row per accepted line.
 
+    The lines are parsed once and materialised (checkpointed when the
+    session names a checkpoint folder); the result reads that copy.
+
     History means also count short rows (13 to 28 fields with a usable
     delay), which yield no feature row; caps and congestion count accepted
     rows only.  The weather band comes from the weather field, blank = clear.
     """
+    from contrail.session import stable
     from contrail.sources import csv_lines as CL
-    classified = CL.classify(lines)
+    # Three consumers (rows, history, caps) read the parsed lines: parse once.
+    classified = stable(CL.compact(CL.classify(lines)))
     typed = CL.typed_rows(classified)
     rows = typed.select("line_id", "fl_date", "airline", "origin", "dest",
                         F.col("dep_delay").alias("d"), "crs_dep_time", "distance", "weather_value")
