@@ -11,9 +11,11 @@ flights is combined before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.session import stable
+
 OTHER = "other"
 TOP_N = 30
 
@@ -54,7 +56,6 @@ def top_airports(counts: DataFrame, n: int = TOP_N) -> DataFrame:
     """
     top = counts.orderBy(F.desc("flights"), F.asc("airport")).limit(n)
     # The window runs over at most n rows.
-    from pyspark.sql import Window
     w = Window.orderBy(F.desc("flights"), F.asc("airport"))
     return top.withColumn("rank", F.row_number().over(w).cast("int"))
 
@@ -128,18 +129,27 @@ class DelayStatistics:
 
     def __init__(self, history_rows: DataFrame, cap_rows: DataFrame | None = None,
                  top_n: int = TOP_N):
-        self.totals = route_totals(history_rows)
-        cap_totals = self.totals if cap_rows is None else route_totals(cap_rows)
+        # The route table feeds every lookup below; materialise it once so the
+        # flight rows are scanned and aggregated a single time rather than once
+        # per derived table (the optimizer would otherwise re-plan each copy).
+        self.totals = stable(route_totals(history_rows))
+        cap_totals = self.totals if cap_rows is None else stable(route_totals(cap_rows))
         self.cap_totals = cap_totals
         self.origin_history = origin_history(self.totals)
         self.route_history = route_history(self.totals)
-        self.origin_counts = airport_counts(cap_totals, "origin")
+        self.origin_counts = (self.origin_history.select(F.col("origin").alias("airport"), "flights")
+                              if cap_rows is None else airport_counts(cap_totals, "origin"))
         self.dest_counts = airport_counts(cap_totals, "dest")
         self.top_origins = top_airports(self.origin_counts, top_n)
         self.top_dests = top_airports(self.dest_counts, top_n)
         self.origin_congestion = capped_congestion(self.origin_counts, self.top_origins)
         self.dest_congestion = capped_congestion(self.dest_counts, self.top_dests)
 
+    def release(self) -> None:
+        """Drop the materialised route tables."""
+        self.totals.unpersist()
+        self.cap_totals.unpersist()
+
     def attach_history(self, df: DataFrame, default: float = 0.0) -> DataFrame:
         return attach_history(df, self.origin_history, self.route_history, default)
 

@@ -52,8 +52,15 @@ def stable(df: DataFrame) -> DataFrame:
 
     With a shared checkpoint folder the lineage is cut by a reliable
     checkpoint, which survives the loss of executors; otherwise the frame is
-    persisted to memory and disk.
+    persisted to memory and disk.  Either way the frame is computed here,
+    once, before any consumer plans against it.
     """
     if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+        # Persist first so that writing the checkpoint does not recompute.
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        saved = df.checkpoint(eager=True)
+        df.unpersist()
+        return saved
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
