@@ -58,7 +58,9 @@ def revised_legs(records: DataFrame, key: list[str] | None = None) -> DataFrame:
     first and last; a tie on ``loaded_at`` takes the greatest delay.
     """
     key = key or LEG_KEY
-    versions = records.distinct()
+    # One shuffle by leg serves both steps: the distinct (whose keys include
+    # the leg) and the per-leg aggregate find their rows already co-located.
+    versions = records.repartition(*key).distinct()
     d = F.col("dep_delay")
     # min_by on (loaded_at, -delay) picks the earliest load, greatest delay.
     neg = F.when(d.isNull(), F.lit(_POS_INF)).when(F.isnan(d), F.lit(_NEG_INF)).otherwise(-d)

@@ -50,8 +50,9 @@ def flight_rows(records: DataFrame, keep_key: bool = False) -> DataFrame:
 
     NaN delays are left out; ``d`` is the delay with blanks as 0; airline is
     the carrier code; null categories read as ''; null time and distance read
-    as 0.  ``row_key`` (optional) hashes the whole source record, so a split
-    keyed on it does not move when derived values change.
+    as 0.  ``row_key`` (optional) hashes the identity of the source record -
+    its leg and load time, or every column when those are absent - so a split
+    keyed on it moves neither when derived values nor when delays change.
     """
     cols = {
         "fl_date": F.col("fl_date"),
@@ -64,7 +65,9 @@ def flight_rows(records: DataFrame, keep_key: bool = False) -> DataFrame:
         "weather_value": F.col("delay_due_weather"),
     }
     if keep_key:
-        cols["row_key"] = F.xxhash64(*[F.col(c) for c in records.columns])
+        identity = T.LEG_KEY + ["loaded_at"]
+        key_cols = identity if set(identity) <= set(records.columns) else records.columns
+        cols["row_key"] = F.xxhash64(*[F.col(c) for c in key_cols])
     return records.filter(usable_delay("dep_delay")).select(*[v.alias(k) for k, v in cols.items()])
 
 
@@ -112,6 +115,13 @@ def build_baseline_features(records: DataFrame, keep_key: bool = False) -> DataF
     return baseline_features(rows, S.DelayStatistics(rows), ["row_key"] if keep_key else None)
 
 
+def write_flight_features(records: DataFrame, path: str, preset: str = "full",
+                          mode: str = "overwrite") -> None:
+    """Write the full (or ``preset='baseline'``) feature table as Parquet."""
+    build = build_flight_features if preset == "full" else build_baseline_features
+    build(records).write.mode(mode).parquet(path)
+
+
 def _rows_sql(extra: str = "") -> str:
     return f"""
   SELECT fl_date, COALESCE(airline_code, '') AS airline, COALESCE(origin, '') AS origin,
@@ -467,7 +477,7 @@ def one_hot_schedule_categories(schedule: DataFrame, records: DataFrame) -> Data
     indexer = StringIndexer(inputCols=[f"{c}_cat" for c in cols], outputCols=[f"{c}_idx" for c in cols],
                             stringOrderType="frequencyDesc", handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in cols], outputCols=[f"{c}_vec" for c in cols],
-                            dropLast=True, handleInvalid="keep")
+                            dropLast=True)
     model = Pipeline(stages=[indexer, encoder]).fit(feats)
     stats = S.DelayStatistics(flight_rows(records))
     legs = encodable(stats.cap(schedule_rows(schedule)), cols)
@@ -568,6 +578,14 @@ def csv_flight_features(lines: DataFrame) -> DataFrame:
     return full_features(rows, stats, ["line_id"]).select(*CSV_FEATURE_COLUMNS)
 
 
+def write_csv_features(lines: DataFrame, features_path: str, quarantine_path: str,
+                       mode: str = "overwrite") -> None:
+    """Quarantine the rejected lines with their reason and write the feature table."""
+    from contrail.sources import csv_lines as CL
+    CL.rejects(CL.classify(lines)).write.mode(mode).parquet(quarantine_path)
+    csv_flight_features(lines).write.mode(mode).parquet(features_path)
+
+
 def _csv_features_sql() -> str:
     from contrail.sources.csv_lines import CLASSIFIED_LINES_SQL, _finite_sql, _zero_sql
     return f"""

@@ -219,7 +219,7 @@ def baseline_scores(records: DataFrame, seed: int = SEED, report=None) -> DataFr
     stages = [StringIndexer(inputCols=[f"{c}_cat" for c in cats], outputCols=[f"{c}_idx" for c in cats],
                             stringOrderType="frequencyDesc", handleInvalid="keep"),
               OneHotEncoder(inputCols=[f"{c}_idx" for c in cats], outputCols=[f"{c}_ohe" for c in cats],
-                            dropLast=True, handleInvalid="keep"),
+                            dropLast=True),
               VectorAssembler(inputCols=[f"{c}_ohe" for c in cats] + BASELINE_NUMERIC, outputCol="features"),
               LogisticRegression(featuresCol="features", labelCol=LABEL, maxIter=20, regParam=0.0)]
     model = Pipeline(stages=stages).fit(train)
@@ -238,7 +238,7 @@ def delay_probabilities(scored: DataFrame) -> DataFrame:
                          "prediction", LABEL)
 
 
-def run_baseline_model(records: DataFrame, report=None) -> DataFrame:
+def baseline_model_report(records: DataFrame, report=None) -> DataFrame:
     """Confusion cells of the baseline model's test rows with the test auc (4 places)."""
     scored = baseline_scores(records, report=report)
     auc = round(M.area_under_roc(scored, "rawPrediction", LABEL), 4)
@@ -334,8 +334,8 @@ def run_rank_model_settings(spark, base_dir):
     return rank_settings(run_tune_logistic(spark, base_dir), "logistic")
 
 
-def run_baseline_model_job(spark, base_dir):
-    return run_baseline_model(T.flight_records(spark, base_dir), report=print)
+def run_baseline_model(spark, base_dir):
+    return baseline_model_report(T.flight_records(spark, base_dir), report=print)
 
 
 def run_delay_probabilities(spark, base_dir):

@@ -123,7 +123,8 @@ def airline_delay_scorecard(records: DataFrame, carriers: DataFrame) -> DataFram
            .agg(F.count(F.lit(1)).alias("flights"), F.avg("d").alias("avg_delay"),
                 (F.count_if(F.col("d") >= 15) / F.count(F.lit(1))).alias("delayed_share"),
                 (F.count_if(F.col("cancelled") == 1.0) / F.count(F.lit(1))).alias("cancelled_share")))
-    names = carriers.select(F.col("airline_code").alias("__code"), "airline")
+    # The carrier table is a fixed dimension (one row per carrier), safe to broadcast.
+    names = F.broadcast(carriers.select(F.col("airline_code").alias("__code"), "airline"))
     return (agg.join(names, agg["airline_code"] == F.col("__code"), "left")
             .select("airline_code", "airline", "flights", "avg_delay",
                     "delayed_share", "cancelled_share"))
@@ -402,6 +403,12 @@ FROM c
 """
 
 
+def write_history_tables(records: DataFrame, out_dir: str, mode: str = "overwrite") -> None:
+    """Write the origin and route history lookup tables for later scoring."""
+    origin_delay_history(records).write.mode(mode).parquet(f"{out_dir}/origin_delay_history")
+    route_delay_history(records).write.mode(mode).parquet(f"{out_dir}/route_delay_history")
+
+
 # --- entry points: (spark, base_dir) -> DataFrame --------------------------------
 
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
