@@ -25,11 +25,15 @@ def _key_cols(df: DataFrame, key: list[str] | None) -> list[str]:
 
 
 def dev_sample(df: DataFrame, fraction: float = 0.2, seed: int = 42,
-               key: list[str] | None = None) -> DataFrame:
+               key: list[str] | None = None, method: str = "hash") -> DataFrame:
     """Keep about ``fraction`` of the rows, the same rows on every run.
 
     Exact repeats of a row share its draw, so they are kept or left together.
+    ``method='random'`` uses ``randomSplit`` instead, which depends on the
+    partitioning.
     """
+    if method == "random":
+        return df.randomSplit([fraction, 1.0 - fraction], seed)[0]
     return df.filter(uniform(seed, "sample", _key_cols(df, key)) < F.lit(fraction))
 
 
@@ -70,17 +74,22 @@ def minority_and_ratio(df: DataFrame, label: str) -> tuple[int, float]:
 
 
 def oversample_minority(train: DataFrame, label: str = "delayed", seed: int = 42,
-                        key: list[str] | None = None) -> DataFrame:
+                        key: list[str] | None = None, method: str = "hash") -> DataFrame:
     """Draw minority-class rows with replacement until they match the majority.
 
-    Each minority row is copied ``floor(ratio)`` times plus once more with
-    probability ``frac(ratio)``: the expected total equals the majority count
-    and the draw is a per-row hash, so it needs no shuffle or global state.
+    ``hash``: each minority row is copied ``floor(ratio)`` times plus once
+    more with probability ``frac(ratio)``; the expected total equals the
+    majority count and the draw is a per-row hash, so it needs no shuffle or
+    global state and does not depend on partitioning.  ``random``: Spark's
+    Poisson sampling with replacement at fraction ``ratio``, whose draws
+    depend on the partitioning.
     """
     minority, ratio = minority_and_ratio(train, label)
+    rows = train.filter(F.col(label) == minority)
+    if method == "random":
+        return rows.sample(withReplacement=True, fraction=ratio, seed=seed)
     whole = int(ratio)
     frac = ratio - whole
-    rows = train.filter(F.col(label) == minority)
     u = uniform(seed, "oversample", _key_cols(rows, key))
     copies = F.lit(whole) + F.when(u < F.lit(frac), 1).otherwise(0)
     return (rows.withColumn("__copies", copies)
@@ -90,8 +99,8 @@ def oversample_minority(train: DataFrame, label: str = "delayed", seed: int = 42
 
 
 def balance_classes(train: DataFrame, label: str = "delayed", seed: int = 42,
-                    key: list[str] | None = None) -> DataFrame:
+                    key: list[str] | None = None, method: str = "hash") -> DataFrame:
     """All majority-class rows once plus the oversampled minority rows."""
     minority, _ = minority_and_ratio(train, label)
     majority_rows = train.filter(F.col(label) != minority)
-    return majority_rows.unionByName(oversample_minority(train, label, seed, key))
+    return majority_rows.unionByName(oversample_minority(train, label, seed, key, method))

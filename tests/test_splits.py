@@ -54,3 +54,12 @@ def test_absent_class_fails_clearly(spark):
     df = spark.createDataFrame([(1, 0.0), (2, 0.0)], "k int, delayed double")
     with pytest.raises(ValueError, match="class 1 has 0"):
         SM.oversample_minority(df, "delayed", 42)
+
+
+def test_random_oversampling_draws_only_minority_rows(spark, base):
+    train = SP.training_rows(T.flight_records(spark, base))
+    c0, c1 = SM.class_counts(train, "delayed")
+    minority = 1 if c1 < c0 else 0
+    drawn = SM.oversample_minority(train, "delayed", 42, method="random")
+    assert drawn.filter(F.col("delayed") != minority).count() == 0
+    assert abs(drawn.count() - max(c0, c1)) <= 0.05 * max(c0, c1)
