@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Tables the library works with.
 FLIGHT_RECORDS = "flight_records"
@@ -29,8 +30,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def as_timestamps(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Read zone-less timestamps as session-time timestamps.
+
+    Parquet files written without a time zone load as ``timestamp_ntz``; the
+    library's tables use ``timestamp`` so that load and publication times
+    compare and join alike whatever wrote the files.
+    """
+    types = dict(df.dtypes)
+    fix = {c: F.col(c).cast("timestamp") for c in cols if types.get(c) == "timestamp_ntz"}
+    return df.withColumns(fix) if fix else df
+
+
 def flight_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, FLIGHT_RECORDS)
+    return as_timestamps(read_table(spark, base_dir, FLIGHT_RECORDS), ["loaded_at"])
 
 
 def flight_csv_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -38,7 +51,7 @@ def flight_csv_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def flight_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, FLIGHT_SCHEDULE)
+    return as_timestamps(read_table(spark, base_dir, FLIGHT_SCHEDULE), ["published_at"])
 
 
 def carriers(spark: SparkSession, base_dir: str) -> DataFrame:
