@@ -58,9 +58,9 @@ def revised_legs(records: DataFrame, key: list[str] | None = None) -> DataFrame:
     first and last; a tie on ``loaded_at`` takes the greatest delay.
     """
     key = key or LEG_KEY
-    # One shuffle by leg serves both steps: the distinct (whose keys include
-    # the leg) and the per-leg aggregate find their rows already co-located.
-    versions = records.repartition(*key).distinct()
+    # distinct() combines exact copies map-side before its shuffle, so a row
+    # delivered a huge number of times costs no more than one copy.
+    versions = records.distinct()
     d = F.col("dep_delay")
     # min_by on (loaded_at, -delay) picks the earliest load, greatest delay.
     neg = F.when(d.isNull(), F.lit(_POS_INF)).when(F.isnan(d), F.lit(_NEG_INF)).otherwise(-d)
@@ -124,8 +124,8 @@ def duplicate_publications(schedule: DataFrame) -> DataFrame:
     """Legs published two or more times: the id kept (latest publication,
     then greatest id) and the other ids in ascending order.
 
-    The id list of a leg holds only its repeat publications, a handful per
-    leg, so collecting it is bounded by how often one leg is republished.
+    Counts and the kept id are partial aggregates; the id list is the
+    result itself, one entry per publication of the leg.
     """
     grouped = schedule.groupBy(*SCHEDULE_LEG_KEY).agg(
         F.count(F.lit(1)).alias("publications"),
