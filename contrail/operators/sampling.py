@@ -74,7 +74,8 @@ def minority_and_ratio(df: DataFrame, label: str) -> tuple[int, float]:
 
 
 def oversample_minority(train: DataFrame, label: str = "delayed", seed: int = 42,
-                        key: list[str] | None = None, method: str = "hash") -> DataFrame:
+                        key: list[str] | None = None, method: str = "hash",
+                        balance: tuple[int, float] | None = None) -> DataFrame:
     """Draw minority-class rows with replacement until they match the majority.
 
     ``hash``: each minority row is copied ``floor(ratio)`` times plus once
@@ -82,9 +83,10 @@ def oversample_minority(train: DataFrame, label: str = "delayed", seed: int = 42
     majority count and the draw is a per-row hash, so it needs no shuffle or
     global state and does not depend on partitioning.  ``random``: Spark's
     Poisson sampling with replacement at fraction ``ratio``, whose draws
-    depend on the partitioning.
+    depend on the partitioning.  ``balance`` passes an already computed
+    (minority, ratio) and saves a counting pass.
     """
-    minority, ratio = minority_and_ratio(train, label)
+    minority, ratio = balance or minority_and_ratio(train, label)
     rows = train.filter(F.col(label) == minority)
     if method == "random":
         return rows.sample(withReplacement=True, fraction=ratio, seed=seed)
@@ -101,6 +103,6 @@ def oversample_minority(train: DataFrame, label: str = "delayed", seed: int = 42
 def balance_classes(train: DataFrame, label: str = "delayed", seed: int = 42,
                     key: list[str] | None = None, method: str = "hash") -> DataFrame:
     """All majority-class rows once plus the oversampled minority rows."""
-    minority, _ = minority_and_ratio(train, label)
-    majority_rows = train.filter(F.col(label) != minority)
-    return majority_rows.unionByName(oversample_minority(train, label, seed, key, method))
+    balance = minority_and_ratio(train, label)
+    majority_rows = train.filter(F.col(label) != balance[0])
+    return majority_rows.unionByName(oversample_minority(train, label, seed, key, method, balance))

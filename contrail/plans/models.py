@@ -77,22 +77,28 @@ def _split_features(records: DataFrame, stats_from: str, seed: int) -> DataFrame
 
 
 def prepare(records: DataFrame, stats_from: str = "all", seed: int = SEED) -> Prepared:
-    """Split, balance, index and assemble; the vectors are materialised once."""
-    feats = _split_features(records, stats_from, seed)
+    """Split, balance, index and assemble; the vectors are materialised once.
+
+    The split feature table is materialised first, so counting the classes,
+    fitting the indexes and assembling both sides read it instead of
+    rebuilding the features.  Balancing is a deterministic hash draw, so
+    reading it twice gives the same rows.
+    """
+    feats = stable(_split_features(records, stats_from, seed))
     train = feats.filter(F.col("split") == "train")
     test = feats.filter(F.col("split") == "test")
     balanced = SM.balance_classes(train, LABEL, seed, key=["row_key"])
-    # Every fit iterates over these rows many times, so spread them over all
-    # task slots once, before they are materialised.
-    parallelism = records.sparkSession.sparkContext.defaultParallelism
-    balanced = stable(balanced.repartition(max(parallelism, balanced.rdd.getNumPartitions())))
     indexer = FT.category_indexer(handle_invalid="skip").fit(balanced)
     assembler = FT.vector_assembler()
-    train_vec = stable(assembler.transform(indexer.transform(balanced)).select("features", LABEL))
+    # Every fit iterates over the training vectors many times, so spread them
+    # over all task slots once, before they are materialised.
+    slots = records.sparkSession.sparkContext.defaultParallelism
+    train_vec = stable(assembler.transform(indexer.transform(balanced)).select("features", LABEL)
+                       .repartition(slots))
     test_vec = stable(assembler.transform(indexer.transform(test)).select("features", LABEL))
     n_scored = test_vec.count()
     max_cat = max(len(labels) for labels in indexer.labelsArray)
-    return Prepared(train_vec, test_vec, n_scored, max_cat, indexer, [balanced, train_vec, test_vec])
+    return Prepared(train_vec, test_vec, n_scored, max_cat, indexer, [feats, train_vec, test_vec])
 
 
 def _estimator(family: str, params: dict, max_bins: int):
@@ -277,8 +283,8 @@ def fit_scoring_model(records: DataFrame, setting: dict | None = None):
     setting = setting or SCORING_SETTING
     rows = FT.flight_rows(records, keep_key=True)
     stats = S.DelayStatistics(rows)
-    feats = FT.full_features(rows, stats, ["row_key"])
-    balanced = stable(SM.balance_classes(feats, LABEL, SEED, key=["row_key"]))
+    feats = stable(FT.full_features(rows, stats, ["row_key"]))
+    balanced = SM.balance_classes(feats, LABEL, SEED, key=["row_key"])
     pipeline = Pipeline(stages=[FT.category_indexer(handle_invalid="keep"), FT.vector_assembler(),
                                 _estimator("logistic", setting, 32)])
     return pipeline.fit(balanced), stats, setting
