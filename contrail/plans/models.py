@@ -132,20 +132,29 @@ def grid_points(grid: dict) -> list[dict]:
     return [dict(zip(keys, values)) for values in itertools.product(*(grid[k] for k in keys))]
 
 
-def fit_grid(prepared: Prepared, family: str, grid: dict | None = None, parallelism: int = 4) -> list[dict]:
-    """Fit every setting of one family on the balanced rows; score on the holdout."""
-    grid = grid or GRIDS[family]
+def fit_settings(prepared: Prepared, settings: list[tuple[str, dict]], parallelism: int = 4) -> list[dict]:
+    """Fit each (family, parameters) on the balanced rows and score the holdout.
+
+    Fits run concurrently from a thread pool; each fit is a sequence of
+    Spark jobs, so small stages of different fits share the task slots.
+    """
     checkpoint_dir(prepared.train.sparkSession)
     max_bins = max(32, prepared.max_categories)
 
-    def run(params):
+    def run(setting):
+        family, params = setting
         model = _estimator(family, params, max_bins).fit(prepared.train)
         return {"family": family, **params, **evaluate(model, prepared.test),
                 "n_scored": prepared.n_scored}
 
-    points = grid_points(grid)
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(points)))) as pool:
-        return list(pool.map(run, points))
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(settings)))) as pool:
+        return list(pool.map(run, settings))
+
+
+def fit_grid(prepared: Prepared, family: str, grid: dict | None = None, parallelism: int = 4) -> list[dict]:
+    """Fit every setting of one family's grid; score on the holdout."""
+    points = grid_points(grid or GRIDS[family])
+    return fit_settings(prepared, [(family, p) for p in points], parallelism)
 
 
 RESULT_SCHEMA = StructType([
@@ -162,6 +171,15 @@ PARAM_COLUMNS = {"logistic": ["reg_param", "elastic_net_param"],
 METRIC_COLUMNS = ["auc", "accuracy", "precision", "recall", "f1"]
 
 
+def _cost(family: str, params: dict) -> float:
+    """Rough relative cost of a fit, used only to start long fits first."""
+    if family == "gbt":
+        return params["max_iter"] * 2 ** params["max_depth"] / 8
+    if family == "random_forest":
+        return params["num_trees"] * 2 ** params["max_depth"] / 64
+    return 10.0
+
+
 def results_frame(spark: SparkSession, results: list[dict]) -> DataFrame:
     """Grid results as a DataFrame with the family's rank by auc.
 
@@ -177,10 +195,13 @@ def compare_models(records: DataFrame, families=("logistic", "random_forest", "g
                    stats_from: str = "all", grids: dict | None = None, parallelism: int = 4) -> DataFrame:
     """Every setting of every family on one holdout, ranked by auc per family."""
     prepared = prepare(records, stats_from)
+    settings = [(family, p) for family in families
+                for p in grid_points((grids or {}).get(family) or GRIDS[family])]
     try:
-        results = []
-        for family in families:
-            results += fit_grid(prepared, family, (grids or {}).get(family), parallelism)
+        # The slowest fits (deep forests, long boosting runs) start first.
+        order = sorted(range(len(settings)), key=lambda i: -_cost(*settings[i]))
+        fitted = fit_settings(prepared, [settings[i] for i in order], parallelism)
+        results = [r for _, r in sorted(zip(order, fitted))]
     finally:
         prepared.release()
     return results_frame(records.sparkSession, results)
