@@ -409,6 +409,69 @@ def write_history_tables(records: DataFrame, out_dir: str, mode: str = "overwrit
     route_delay_history(records).write.mode(mode).parquet(f"{out_dir}/route_delay_history")
 
 
+# --- causes and cancellations -----------------------------------------------------
+
+#: Delay cause columns of the on-time records, in the order the files list them.
+CAUSE_COLUMNS = ["delay_due_carrier", "delay_due_weather", "delay_due_nas",
+                 "delay_due_security", "delay_due_late_aircraft"]
+
+
+def delay_cause_breakdown(records: DataFrame) -> DataFrame:
+    """Per carrier code: late arrivals and the share of their cause minutes by cause.
+
+    Cause minutes are reported only for arrivals 15 or more minutes late; a
+    carrier whose late arrivals report no minutes gets null shares.
+    """
+    late = records.filter(F.col("arr_delay") >= 15)
+    sums = [F.sum(F.coalesce(F.col(c), F.lit(0.0))).alias(c) for c in CAUSE_COLUMNS]
+    agg = late.groupBy("airline_code").agg(F.count(F.lit(1)).alias("late_arrivals"), *sums)
+    total = sum((F.col(c) for c in CAUSE_COLUMNS[1:]), F.col(CAUSE_COLUMNS[0]))
+    shares = [F.when(total > 0, F.col(c) / total).alias(c.replace("delay_due_", "") + "_share")
+              for c in CAUSE_COLUMNS]
+    return agg.select("airline_code", "late_arrivals", total.alias("cause_minutes"), *shares)
+
+
+DELAY_CAUSE_BREAKDOWN_SQL = """
+WITH a AS (SELECT airline_code, COUNT(*) AS late_arrivals,
+                  SUM(COALESCE(delay_due_carrier, 0)) AS c, SUM(COALESCE(delay_due_weather, 0)) AS w,
+                  SUM(COALESCE(delay_due_nas, 0)) AS n, SUM(COALESCE(delay_due_security, 0)) AS s,
+                  SUM(COALESCE(delay_due_late_aircraft, 0)) AS l
+           FROM flight_records WHERE arr_delay >= 15 GROUP BY 1)
+SELECT airline_code, late_arrivals, c + w + n + s + l AS cause_minutes,
+       CASE WHEN c + w + n + s + l > 0 THEN c / (c + w + n + s + l) END AS carrier_share,
+       CASE WHEN c + w + n + s + l > 0 THEN w / (c + w + n + s + l) END AS weather_share,
+       CASE WHEN c + w + n + s + l > 0 THEN n / (c + w + n + s + l) END AS nas_share,
+       CASE WHEN c + w + n + s + l > 0 THEN s / (c + w + n + s + l) END AS security_share,
+       CASE WHEN c + w + n + s + l > 0 THEN l / (c + w + n + s + l) END AS late_aircraft_share
+FROM a
+"""
+
+
+def cancellations_by_cause(records: DataFrame) -> DataFrame:
+    """Cancelled legs per carrier code, month and cancellation code, with the
+    share of the carrier's legs that month."""
+    r = records.withColumn("month_start", F.trunc("fl_date", "month"))
+    legs = r.groupBy("airline_code", "month_start").agg(F.count(F.lit(1)).alias("legs"))
+    cancelled = (r.filter(F.col("cancelled") == 1.0)
+                 .groupBy("airline_code", "month_start", "cancellation_code")
+                 .agg(F.count(F.lit(1)).alias("cancelled")))
+    keys = (cancelled["airline_code"].eqNullSafe(legs["airline_code"])
+            & (cancelled["month_start"] == legs["month_start"]))
+    return cancelled.join(legs, keys).select(
+        cancelled["airline_code"], cancelled["month_start"], "cancellation_code", "cancelled",
+        (F.col("cancelled") / F.col("legs")).alias("cancelled_share"))
+
+
+CANCELLATIONS_BY_CAUSE_SQL = """
+WITH r AS (SELECT *, CAST(date_trunc('month', fl_date) AS DATE) AS month_start FROM flight_records),
+l AS (SELECT airline_code, month_start, COUNT(*) AS legs FROM r GROUP BY 1, 2),
+c AS (SELECT airline_code, month_start, cancellation_code, COUNT(*) AS cancelled
+      FROM r WHERE cancelled = 1.0 GROUP BY 1, 2, 3)
+SELECT c.airline_code, c.month_start, c.cancellation_code, c.cancelled, c.cancelled / l.legs AS cancelled_share
+FROM c JOIN l ON c.airline_code IS NOT DISTINCT FROM l.airline_code AND c.month_start = l.month_start
+"""
+
+
 # --- entry points: (spark, base_dir) -> DataFrame --------------------------------
 
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -493,3 +556,11 @@ def run_hub_congestion_vs_delay(spark, base_dir):
 
 def run_class_balance(spark, base_dir):
     return class_balance(_records(spark, base_dir))
+
+
+def run_delay_cause_breakdown(spark, base_dir):
+    return delay_cause_breakdown(_records(spark, base_dir))
+
+
+def run_cancellations_by_cause(spark, base_dir):
+    return cancellations_by_cause(_records(spark, base_dir))

@@ -26,6 +26,8 @@ CASES = {
     "capped_airport_congestion": (R.run_capped_airport_congestion, R.CAPPED_AIRPORT_CONGESTION_SQL),
     "hub_congestion_vs_delay": (R.run_hub_congestion_vs_delay, R.HUB_CONGESTION_VS_DELAY_SQL),
     "class_balance": (R.run_class_balance, R.CLASS_BALANCE_SQL),
+    "delay_cause_breakdown": (R.run_delay_cause_breakdown, R.DELAY_CAUSE_BREAKDOWN_SQL),
+    "cancellations_by_cause": (R.run_cancellations_by_cause, R.CANCELLATIONS_BY_CAUSE_SQL),
 }
 
 
