@@ -365,9 +365,13 @@ def schedule_unknown_categories(schedule: DataFrame, records: DataFrame) -> Data
     """
     kinds = {"airline": ["airline_code"], "origin": ["origin"], "dest": ["dest"],
              "route": ["origin", "dest"]}
+    # One aggregation of the records gives every known combination, kept
+    # once; the four known sets are read from it instead of from the records.
+    from contrail.session import stable
+    combos = stable(records.groupBy("airline_code", "origin", "dest").agg(F.count(F.lit(1)).alias("__n")))
     parts = []
     for kind, cols in kinds.items():
-        known = records.select(*cols).distinct().withColumn("__known", F.lit(True))
+        known = combos.select(*cols).distinct().withColumn("__known", F.lit(True))
         cond = None
         for c in cols:
             e = schedule[c] == known[c]

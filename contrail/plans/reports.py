@@ -304,10 +304,13 @@ FROM r GROUP BY ALL
 def airport_flight_counts(records: DataFrame) -> DataFrame:
     """Departures and arrivals per airport code, every row counted.
 
-    Both sides are pre-aggregated to one row per code before the outer join.
+    The records are aggregated once per route; departures and arrivals are
+    sums over that route table (its exchange is shared by both sides), then
+    joined as one row per code.
     """
-    dep = records.groupBy(F.col("origin").alias("airport")).agg(F.count(F.lit(1)).alias("departures"))
-    arr = records.groupBy(F.col("dest").alias("airport")).agg(F.count(F.lit(1)).alias("arrivals"))
+    routes = records.groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("n"))
+    dep = routes.groupBy(F.col("origin").alias("airport")).agg(F.sum("n").alias("departures"))
+    arr = routes.groupBy(F.col("dest").alias("airport")).agg(F.sum("n").alias("arrivals"))
     return (dep.join(arr, "airport", "full_outer")
             .select("airport",
                     F.coalesce("departures", F.lit(0).cast("bigint")).alias("departures"),
