@@ -40,24 +40,37 @@ def write_validated(records: DataFrame, clean_path: str, quarantine_path: str,
 
 # --- the keyed leg table -----------------------------------------------------------
 
+#: Partition column of the leg table: the first day of the flight's month.
+LEG_PARTITION = "month"
+
+
 def current_leg_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The latest complete snapshot of the leg table, or None when empty."""
-    return snapshots.read_latest(spark, table_dir)
+    """The current leg table, or None when nothing has been merged yet."""
+    return snapshots.read_partitions(spark, table_dir, LEG_PARTITION)
 
 
 def merge_into_leg_table(spark: SparkSession, delivery: DataFrame, table_dir: str,
                          number: int | None = None) -> str:
     """Merge a delivery into the leg table under ``table_dir``.
 
-    The merged table is the latest version of every leg over the current
-    snapshot plus the delivery, written as a new snapshot that becomes current
-    only once complete, so a job lost midway leaves the previous snapshot in
-    place.  Re-running the same delivery gives the same table.  Returns the
-    new snapshot's path.
+    The table is partitioned by flight month.  Only the months the delivery
+    touches are read and rewritten: their merged rows (the latest version of
+    every leg over the current rows plus the delivery) go into a new version
+    folder, which counts only once complete, so a job lost midway leaves the
+    previous versions current.  Re-running the same delivery gives the same
+    table.  Returns the new version's path.
     """
-    current = current_leg_table(spark, table_dir)
-    combined = delivery if current is None else current.unionByName(delivery.select(*current.columns))
-    return snapshots.write_next(R.latest_versions(combined), table_dir, number)
+    month = F.date_format(F.trunc("fl_date", "month"), "yyyy-MM-dd")
+    delivery = delivery.withColumn(LEG_PARTITION, month)
+    # One row per month of the delivery: bounded by the calendar.
+    touched = [r[0] for r in delivery.select(LEG_PARTITION).distinct().collect()]
+    current = snapshots.read_partitions(spark, table_dir, LEG_PARTITION, touched)
+    combined = delivery
+    if current is not None:
+        combined = current.withColumn(LEG_PARTITION, month).unionByName(
+            delivery.select(*current.columns, LEG_PARTITION))
+    merged = R.latest_versions(combined.drop(LEG_PARTITION)).withColumn(LEG_PARTITION, month)
+    return snapshots.write_partitions(merged, table_dir, LEG_PARTITION, number)
 
 
 # --- entry points -----------------------------------------------------------------

@@ -55,3 +55,47 @@ def write_next(df: DataFrame, table_dir: str, number: int | None = None) -> str:
     path = snapshot_path(table_dir, number)
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+# --- snapshots written per partition ---------------------------------------------
+#
+# A table whose changes touch few partitions (the months a delivery covers)
+# writes only those partitions into the next version folder,
+# ``vNNNNNNNN/<col>=<value>/``.  The table is, for every partition value, the
+# partition in the newest complete version that holds it.
+
+
+def partition_versions(spark: SparkSession, table_dir: str, col: str) -> dict[str, int]:
+    """Latest complete version number of every partition value."""
+    fs, _, jvm = _fs(spark, table_dir)
+    latest: dict[str, int] = {}
+    prefix = f"{col}="
+    for number in snapshot_numbers(spark, table_dir):
+        folder = jvm.org.apache.hadoop.fs.Path(snapshot_path(table_dir, number))
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(prefix):
+                latest[name[len(prefix):]] = number
+    return latest
+
+
+def read_partitions(spark: SparkSession, table_dir: str, col: str,
+                    values: list[str] | None = None) -> DataFrame | None:
+    """The current rows of the given partition values (all when None)."""
+    latest = partition_versions(spark, table_dir, col)
+    chosen = latest if values is None else {v: latest[v] for v in values if v in latest}
+    if not chosen:
+        return None
+    paths = [f"{snapshot_path(table_dir, n)}/{col}={v}" for v, n in sorted(chosen.items())]
+    return spark.read.parquet(*paths)
+
+
+def write_partitions(df: DataFrame, table_dir: str, col: str, number: int | None = None) -> str:
+    """Write ``df`` (holding ``col``) as version ``number``, partitioned by ``col``."""
+    spark = df.sparkSession
+    if number is None:
+        numbers = snapshot_numbers(spark, table_dir)
+        number = numbers[-1] + 1 if numbers else 1
+    path = snapshot_path(table_dir, number)
+    df.write.mode("overwrite").partitionBy(col).parquet(path)
+    return path
