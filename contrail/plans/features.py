@@ -463,8 +463,11 @@ def vector_assembler(inputs=tuple(VECTOR_INPUTS), out: str = "features") -> Vect
 def assemble_feature_vector(features: DataFrame) -> DataFrame:
     """The 19-slot model input of each feature row, as an array of doubles.
 
-    Categories are indexed with the encoding fitted on the same rows.
+    Categories are indexed with the encoding fitted on the same rows; the rows
+    are materialised first so fitting and assembling read them once.
     """
+    from contrail.session import stable
+    features = stable(features)
     model = Pipeline(stages=[category_indexer(), vector_assembler()]).fit(features)
     return model.transform(features).select(vector_to_array("features").alias("features"), "delayed")
 
@@ -477,13 +480,14 @@ def one_hot_schedule_categories(schedule: DataFrame, records: DataFrame) -> Data
     into an all-zero vector.
     """
     cols = ["airline", "origin", "dest"]
-    feats = encodable(build_flight_features(records), cols)
+    rows = flight_rows(records)
+    stats = S.DelayStatistics(rows)
+    feats = encodable(full_features(rows, stats), cols)
     indexer = StringIndexer(inputCols=[f"{c}_cat" for c in cols], outputCols=[f"{c}_idx" for c in cols],
                             stringOrderType="frequencyDesc", handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in cols], outputCols=[f"{c}_vec" for c in cols],
                             dropLast=True)
     model = Pipeline(stages=[indexer, encoder]).fit(feats)
-    stats = S.DelayStatistics(flight_rows(records))
     legs = encodable(stats.cap(schedule_rows(schedule)), cols)
     encoded = model.transform(legs)
     parts = []
