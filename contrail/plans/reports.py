@@ -475,6 +475,47 @@ FROM c JOIN l ON c.airline_code IS NOT DISTINCT FROM l.airline_code AND c.month_
 """
 
 
+def delay_by_route_hour(records: DataFrame) -> DataFrame:
+    """Flights, mean delay and delayed share per directed route and scheduled
+    departure hour, to see which hours drive a route's average."""
+    r = _rows(records).withColumn("hour", hour_of("crs_dep_time"))
+    return r.groupBy("origin", "dest", "hour").agg(*delay_summary_aggs())
+
+
+DELAY_BY_ROUTE_HOUR_SQL = f"""
+WITH r AS ({USABLE_ROWS_SQL})
+SELECT origin, dest, CAST(trunc(COALESCE(crs_dep_time, 0) / 100) AS INTEGER) AS hour, COUNT(*) AS flights,
+       AVG(d) AS avg_delay, COUNT(*) FILTER (WHERE d >= 15) / COUNT(*) AS delayed_share
+FROM r GROUP BY ALL
+"""
+
+
+def carrier_service_violations(records: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Records flown by a listed carrier outside its service window (before
+    ``first_service`` or after ``last_service``), per carrier and month.
+
+    The carrier table is a fixed dimension, broadcast to the records.
+    """
+    window = F.broadcast(carriers.select(F.col("airline_code").alias("__code"),
+                                         "first_service", "last_service"))
+    joined = records.join(window, records["airline_code"] == F.col("__code"), "inner")
+    outside = (F.col("fl_date") < F.col("first_service")) | (
+        F.col("last_service").isNotNull() & (F.col("fl_date") > F.col("last_service")))
+    return (joined.filter(outside)
+            .groupBy("airline_code", F.trunc("fl_date", "month").alias("month_start"))
+            .agg(F.count(F.lit(1)).alias("records"), F.min("fl_date").alias("first_date"),
+                 F.max("fl_date").alias("last_date")))
+
+
+CARRIER_SERVICE_VIOLATIONS_SQL = """
+SELECT r.airline_code, CAST(date_trunc('month', r.fl_date) AS DATE) AS month_start, COUNT(*) AS records,
+       MIN(r.fl_date) AS first_date, MAX(r.fl_date) AS last_date
+FROM flight_records r JOIN carriers c ON r.airline_code = c.airline_code
+WHERE r.fl_date < c.first_service OR (c.last_service IS NOT NULL AND r.fl_date > c.last_service)
+GROUP BY 1, 2
+"""
+
+
 # --- entry points: (spark, base_dir) -> DataFrame --------------------------------
 
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -567,3 +608,11 @@ def run_delay_cause_breakdown(spark, base_dir):
 
 def run_cancellations_by_cause(spark, base_dir):
     return cancellations_by_cause(_records(spark, base_dir))
+
+
+def run_delay_by_route_hour(spark, base_dir):
+    return delay_by_route_hour(_records(spark, base_dir))
+
+
+def run_carrier_service_violations(spark, base_dir):
+    return carrier_service_violations(_records(spark, base_dir), T.carriers(spark, base_dir))

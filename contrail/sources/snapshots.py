@@ -23,6 +23,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def snapshot_numbers(spark: SparkSession, table_dir: str) -> list[int]:
     """Numbers of the complete snapshots under ``table_dir``, ascending."""
     fs, root, jvm = _fs(spark, table_dir)

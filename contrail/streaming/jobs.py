@@ -37,13 +37,11 @@ def _batch_path(table_dir: str, batch_id: int) -> str:
 
 
 def _read_batches(spark: SparkSession, table_dir: str, schema: StructType | str) -> DataFrame:
-    """All batch folders of an append table, without the batch id column."""
-    try:
-        return spark.read.parquet(table_dir).drop("batch_id")
-    except Exception as exc:  # the table has no batch yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    """All batch folders of an append table, without the batch id column
+    (an empty frame before the first batch)."""
+    if not snapshots.path_exists(spark, table_dir):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(table_dir).drop("batch_id")
 
 
 # --- raw CSV lines -> typed flights and quarantine -----------------------------------

@@ -28,6 +28,7 @@ CASES = {
     "class_balance": (R.run_class_balance, R.CLASS_BALANCE_SQL),
     "delay_cause_breakdown": (R.run_delay_cause_breakdown, R.DELAY_CAUSE_BREAKDOWN_SQL),
     "cancellations_by_cause": (R.run_cancellations_by_cause, R.CANCELLATIONS_BY_CAUSE_SQL),
+    "delay_by_route_hour": (R.run_delay_by_route_hour, R.DELAY_BY_ROUTE_HOUR_SQL),
 }
 
 
@@ -38,3 +39,8 @@ def test_report_matches_sql(spark, data_dir, name, folder):
     base = os.path.join(data_dir, folder)
     n = assert_same(run(spark, base), sql, base)
     assert n > 0
+
+
+def test_carrier_service_violations_match_sql(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    assert_same(R.run_carrier_service_violations(spark, base), R.CARRIER_SERVICE_VIOLATIONS_SQL, base)
