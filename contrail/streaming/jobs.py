@@ -114,9 +114,10 @@ def daily_origin_stream(spark: SparkSession, landing: str, schema, out_dir: str,
     A record counts only when loaded before midnight starting the day
     ``fl_date + close_after_days``; later records are counted as too late
     and ignored.  Each batch appends its partial sums per (origin, day),
-    sorted by day so later reads skip row groups by day, its too-late count and its latest load time; the
-    days that closed since the previous batch (their deadline passed the
-    latest load time seen) are then emitted once to ``closed``.
+    partitioned by flight month so later reads prune by month, its too-late
+    count and its latest load time; the days that closed since the previous
+    batch (their deadline passed the latest load time seen) are then emitted
+    once to ``closed``.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.filter(usable_delay("dep_delay"))
@@ -127,8 +128,9 @@ def daily_origin_stream(spark: SparkSession, landing: str, schema, out_dir: str,
         (on_time.groupBy("origin", "fl_date")
          .agg(F.count(F.lit(1)).alias("n"), F.sum("d").alias("sum_d"),
               F.count_if(F.col("d") >= 15).alias("late_flights"))
-         .sortWithinPartitions("fl_date")
-         .write.mode("overwrite").parquet(_batch_path(f"{out_dir}/partials", batch_id)))
+         .withColumn("fl_month", F.date_format(F.trunc("fl_date", "month"), "yyyy-MM"))
+         .write.mode("overwrite").partitionBy("fl_month")
+         .parquet(_batch_path(f"{out_dir}/partials", batch_id)))
         (rows.agg(F.count_if(F.col("loaded_at").cast("timestamp_ntz") >= F.col("deadline")).alias("too_late"),
                   F.max(F.col("loaded_at").cast("timestamp_ntz")).alias("max_loaded"))
          .write.mode("overwrite").parquet(_batch_path(f"{out_dir}/progress", batch_id)))
@@ -139,14 +141,20 @@ def daily_origin_stream(spark: SparkSession, landing: str, schema, out_dir: str,
             F.max("max_loaded").alias("now")).first()
         if bounds["now"] is None:
             return
-        # Days whose deadline fell in (before, now]: closed by this batch.
-        partials = spark.read.parquet(f"{out_dir}/partials").filter(F.col("batch_id") <= batch_id)
+        # Days whose deadline fell in (before, now] close with this batch;
+        # only the flight months holding such days are read.
         deadline = F.date_add("fl_date", close_after_days).cast("timestamp_ntz")
+        last_day = F.date_sub(F.lit(bounds["now"]).cast("date"), close_after_days)
+        months = F.col("fl_month") <= F.date_format(last_day, "yyyy-MM")
         closing = deadline <= F.lit(bounds["now"])
         if bounds["before"] is not None:
+            first_day = F.date_sub(F.lit(bounds["before"]).cast("date"), close_after_days)
+            months = months & (F.col("fl_month") >= F.date_format(first_day, "yyyy-MM"))
             closing = closing & (deadline > F.lit(bounds["before"]))
-        closed = partials.filter(closing).transform(_sum_partials)
-        closed.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/closed", batch_id))
+        partials = (spark.read.parquet(f"{out_dir}/partials")
+                    .filter((F.col("batch_id") <= batch_id) & months & closing))
+        partials.transform(_sum_partials).write.mode("overwrite").parquet(
+            _batch_path(f"{out_dir}/closed", batch_id))
 
     return _run(_source(spark, landing, schema, max_files), handle, checkpoint, once)
 
@@ -159,7 +167,7 @@ def _sum_partials(partials: DataFrame) -> DataFrame:
 
 def daily_origin_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every (origin, day) with counted rows so far, closed or still open."""
-    schema = "origin string, n bigint, sum_d double, late_flights bigint, fl_date date, batch_id int"
+    schema = "origin string, fl_date date, n bigint, sum_d double, late_flights bigint"
     return _sum_partials(_read_batches(spark, f"{out_dir}/partials", schema))
 
 
