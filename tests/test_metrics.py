@@ -31,6 +31,13 @@ def test_metrics_of_known_cells(spark):
     assert m["f1"] == pytest.approx(0.7 * 10 / 13 + 0.3 * 4 / 7)
 
 
+def test_metrics_of_the_delayed_class(spark):
+    rows = [(0.0, 0.0)] * 5 + [(0.0, 1.0)] * 2 + [(1.0, 0.0)] + [(1.0, 1.0)] * 2
+    scored = spark.createDataFrame(rows, "delayed double, prediction double")
+    m = M.classification_metrics(scored, positive=1).first()
+    assert (m["precision"], m["recall"]) == (pytest.approx(1 / 2), pytest.approx(2 / 3))
+
+
 def test_undefined_ratios_are_zero(spark):
     scored = spark.createDataFrame([(1.0, 1.0)], "delayed double, prediction double")
     m = M.classification_metrics(scored).first()
