@@ -49,3 +49,9 @@ def read_csv_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     line_no = (F.col("block_offset") + F.col("pos")).cast("int")
     return numbered.select((F.col("file_offset") + F.col("block_offset") + F.col("pos")).cast("bigint").alias("line_id"),
                            "file_name", line_no.alias("line_no"), "line")
+
+
+def read_flights_csv(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, DataFrame]:
+    """Typed flight rows and quarantined rejects of the CSV files under ``path``."""
+    from contrail.sources.csv_lines import ingest
+    return ingest(read_csv_lines(spark, path))
