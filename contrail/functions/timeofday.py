@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,12 +24,27 @@ def hour_of(hhmm: str | Column) -> Column:
     return (t / 100).try_cast("int")
 
 
+def _cyclic(hour: str | Column, period: int, fn, spark_fn) -> Column:
+    """fn(hour * 2 * PI_8 / period).
+
+    The JVM's sine and cosine may differ from the correctly rounded value in
+    the last bit.  Whole hours from 0 to ``period`` take their values from a
+    small table computed here with the C math library, so results are the
+    same on every engine; any other value is computed by Spark.
+    """
+    h = _col(hour)
+    table = F.array(*[F.lit(fn(k * 2 * PI_8 / period)) for k in range(period + 1)])
+    exact = F.element_at(table, h.cast("int") + 1)
+    whole = (h >= 0) & (h <= period) & (h == F.floor(h))
+    return F.when(whole, exact).otherwise(spark_fn(h * 2 * PI_8 / period))
+
+
 def hour_sin(hour: str | Column, period: int = 24) -> Column:
-    return F.sin(_col(hour) * 2 * PI_8 / period)
+    return _cyclic(hour, period, math.sin, F.sin)
 
 
 def hour_cos(hour: str | Column, period: int = 24) -> Column:
-    return F.cos(_col(hour) * 2 * PI_8 / period)
+    return _cyclic(hour, period, math.cos, F.cos)
 
 
 def time_bin(hour: str | Column, cuts=TIME_BIN_CUTS) -> Column:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from contrail.functions.delays import with_delay_minutes
 from contrail.operators import metrics as M
@@ -29,14 +28,7 @@ def route_scored(records: DataFrame) -> DataFrame:
 
 def route_history_auc(records: DataFrame) -> DataFrame:
     """One row: auc of the route mean as a score, positives and negatives."""
-    scored = route_scored(records)
-    counts = scored.agg(F.count_if(F.col("delayed") == 1.0).alias("p"),
-                        F.count_if(F.col("delayed") == 0.0).alias("n")).first()
-    p, n = int(counts["p"]), int(counts["n"])
-    auc = M.area_under_roc(scored, "score", "delayed") if p > 0 and n > 0 else None
-    schema = StructType([StructField("auc", DoubleType()), StructField("positives", LongType()),
-                         StructField("negatives", LongType())])
-    return records.sparkSession.createDataFrame([(auc, p, n)], schema)
+    return M.auc_summary(route_scored(records), "score", "delayed")
 
 
 ROUTE_HISTORY_AUC_SQL = """

@@ -46,4 +46,22 @@ def test_undefined_ratios_are_zero(spark):
 
 def test_auc_gives_half_credit_to_ties(spark):
     scored = spark.createDataFrame([(0.1, 0.0), (0.4, 0.0), (0.4, 1.0), (0.8, 1.0)], "s double, y double")
-    assert M.area_under_roc(scored, "s", "y") == pytest.approx(0.875)
+    assert M.area_under_roc(scored, "s", "y") == 0.875
+    assert M.area_under_roc_mllib(scored, "s", "y") == pytest.approx(0.875)
+
+
+def test_auc_matches_brute_force_over_many_partitions(spark):
+    import random
+    rng = random.Random(7)
+    rows = [(float(rng.randint(0, 40)), float(rng.random() < 0.3)) for _ in range(3000)]
+    scored = spark.createDataFrame(rows, "s double, y double").repartition(13)
+    pos = [s for s, y in rows if y == 1.0]
+    neg = [s for s, y in rows if y == 0.0]
+    wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
+    assert M.area_under_roc(scored, "s", "y") == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-12)
+    assert M.area_under_roc_mllib(scored, "s", "y") == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-9)
+
+
+def test_auc_is_null_without_both_classes(spark):
+    scored = spark.createDataFrame([(0.1, 1.0), (0.2, 1.0)], "s double, y double")
+    assert M.area_under_roc(scored, "s", "y") is None
