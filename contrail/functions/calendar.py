@@ -38,15 +38,6 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def month_of(date: str | Column) -> Column:
-    return F.month(_col(date))
-
-
-def weekday_of(date: str | Column) -> Column:
-    """Day of the week with Monday 0 through Sunday 6."""
-    return F.weekday(_col(date))
-
-
 def is_nth_weekday(date: str | Column, month: int, weekday: int, n: int) -> Column:
     """The date is the n-th given weekday of the given month."""
     d = _col(date)
