@@ -123,8 +123,8 @@ def airline_delay_scorecard(records: DataFrame, carriers: DataFrame) -> DataFram
            .agg(F.count(F.lit(1)).alias("flights"), F.avg("d").alias("avg_delay"),
                 (F.count_if(F.col("d") >= 15) / F.count(F.lit(1))).alias("delayed_share"),
                 (F.count_if(F.col("cancelled") == 1.0) / F.count(F.lit(1))).alias("cancelled_share")))
-    # The carrier table is a fixed dimension (one row per carrier), safe to broadcast.
-    names = F.broadcast(carriers.select(F.col("airline_code").alias("__code"), "airline"))
+    # No hint: the planner measures the carrier table and broadcasts it when small.
+    names = carriers.select(F.col("airline_code").alias("__code"), "airline")
     return (agg.join(names, agg["airline_code"] == F.col("__code"), "left")
             .select("airline_code", "airline", "flights", "avg_delay",
                     "delayed_share", "cancelled_share"))
@@ -494,10 +494,10 @@ def carrier_service_violations(records: DataFrame, carriers: DataFrame) -> DataF
     """Records flown by a listed carrier outside its service window (before
     ``first_service`` or after ``last_service``), per carrier and month.
 
-    The carrier table is a fixed dimension, broadcast to the records.
+    The carrier table is a small dimension; the planner broadcasts it after
+    checking its size.
     """
-    window = F.broadcast(carriers.select(F.col("airline_code").alias("__code"),
-                                         "first_service", "last_service"))
+    window = carriers.select(F.col("airline_code").alias("__code"), "first_service", "last_service")
     joined = records.join(window, records["airline_code"] == F.col("__code"), "inner")
     outside = (F.col("fl_date") < F.col("first_service")) | (
         F.col("last_service").isNotNull() & (F.col("fl_date") > F.col("last_service")))
