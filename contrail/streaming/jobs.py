@@ -15,13 +15,26 @@ from contrail.sources import snapshots
 LINES_SCHEMA = "line_id bigint, file_name string, line_no int, line string"
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, once: bool = True, output_mode: str = "append"):
+def _run(stream: DataFrame, handler, checkpoint: str, once: bool = True, output_mode: str = "append",
+         state_partitions: int | None = None):
     """Start the query with ``foreachBatch``; with ``once`` process what has
-    arrived and stop (``availableNow``), else keep running."""
+    arrived and stop (``availableNow``), else keep running.
+
+    ``state_partitions`` sets how many partitions a stateful query keeps its
+    state in.  It is read when the query first starts and then kept in the
+    checkpoint, so restarts use the same layout.
+    """
     writer = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
-    query = writer.start()
+    spark = stream.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     if once:
         query.awaitTermination()
     return query
@@ -76,7 +89,7 @@ def ingested_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
 # --- running route statistics ------------------------------------------------------------
 
 def route_stats_stream(spark: SparkSession, landing: str, schema, out_dir: str, checkpoint: str,
-                       max_files: int = 1, once: bool = True):
+                       max_files: int = 1, once: bool = True, state_partitions: int | None = None):
     """Keep per-route flights and mean delay current as records arrive.
 
     The running sums live in the streaming state store (one entry per
@@ -92,7 +105,7 @@ def route_stats_stream(spark: SparkSession, landing: str, schema, out_dir: str,
                              (F.col("sum_d") / F.col("flights")).alias("hist_route_delay"))
         snapshots.write_next(table, out_dir, batch_id + 1)
 
-    return _run(agg, handle, checkpoint, once, output_mode="complete")
+    return _run(agg, handle, checkpoint, once, output_mode="complete", state_partitions=state_partitions)
 
 
 def current_route_stats(spark: SparkSession, out_dir: str) -> DataFrame:
