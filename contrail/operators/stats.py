@@ -21,10 +21,13 @@ TOP_N = 30
 
 
 def route_totals(rows: DataFrame, delay: str = "d", origin: str = "origin",
-                 dest: str = "dest") -> DataFrame:
-    """One row per (origin, dest): ``n`` rows and ``sum_d`` delay minutes."""
-    return (rows.groupBy(F.col(origin).alias("origin"), F.col(dest).alias("dest"))
-            .agg(F.count(F.lit(1)).alias("n"), F.sum(delay).alias("sum_d")))
+                 dest: str = "dest", cap_flag: str | None = None) -> DataFrame:
+    """One row per (origin, dest): ``n`` rows and ``sum_d`` delay minutes, and
+    with ``cap_flag`` also ``n_cap``, the rows whose flag is true."""
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum(delay).alias("sum_d")]
+    if cap_flag:
+        aggs.append(F.count_if(F.col(cap_flag)).alias("n_cap"))
+    return rows.groupBy(F.col(origin).alias("origin"), F.col(dest).alias("dest")).agg(*aggs)
 
 
 def origin_history(totals: DataFrame, out: str = "hist_origin_delay") -> DataFrame:
@@ -124,21 +127,27 @@ class DelayStatistics:
 
     ``history_rows`` feed the means; ``cap_rows`` feed the caps and
     congestion (the same rows unless a job says otherwise).  Both need
-    ``origin``, ``dest`` and the zero-filled delay ``d``.
+    ``origin``, ``dest`` and the zero-filled delay ``d``.  When the cap rows
+    are a subset of the history rows, ``cap_flag`` names a boolean column of
+    the history rows marking them, and one aggregation serves both.
     """
 
     def __init__(self, history_rows: DataFrame, cap_rows: DataFrame | None = None,
-                 top_n: int = TOP_N):
+                 top_n: int = TOP_N, cap_flag: str | None = None):
         # The route table feeds every lookup below; materialise it once so the
         # flight rows are scanned and aggregated a single time rather than once
         # per derived table (the optimizer would otherwise re-plan each copy).
-        self.totals = stable(route_totals(history_rows))
-        cap_totals = self.totals if cap_rows is None else stable(route_totals(cap_rows))
+        self.totals = stable(route_totals(history_rows, cap_flag=cap_flag))
+        if cap_flag:
+            cap_totals = (self.totals.filter(F.col("n_cap") > 0)
+                          .select("origin", "dest", F.col("n_cap").alias("n"), "sum_d"))
+        else:
+            cap_totals = self.totals if cap_rows is None else stable(route_totals(cap_rows))
         self.cap_totals = cap_totals
         self.origin_history = origin_history(self.totals)
         self.route_history = route_history(self.totals)
         self.origin_counts = (self.origin_history.select(F.col("origin").alias("airport"), "flights")
-                              if cap_rows is None else airport_counts(cap_totals, "origin"))
+                              if cap_rows is None and not cap_flag else airport_counts(cap_totals, "origin"))
         self.dest_counts = airport_counts(cap_totals, "dest")
         self.top_origins = top_airports(self.origin_counts, top_n)
         self.top_dests = top_airports(self.dest_counts, top_n)

@@ -582,7 +582,8 @@ def csv_flight_features(lines: DataFrame) -> DataFrame:
     typed = CL.typed_rows(classified)
     rows = typed.select("line_id", "fl_date", "airline", "origin", "dest",
                         F.col("dep_delay").alias("d"), "crs_dep_time", "distance", "weather_value")
-    stats = S.DelayStatistics(CL.history_rows(classified), cap_rows=rows)
+    history = CL.history_rows(classified, flag="accepted")
+    stats = S.DelayStatistics(history, top_n=S.TOP_N, cap_flag="accepted")
     return full_features(rows, stats, ["line_id"]).select(*CSV_FEATURE_COLUMNS)
 
 
