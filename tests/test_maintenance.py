@@ -31,6 +31,7 @@ SCHEMA = "fl_date date, airline_code string, fl_number int, origin string, dest
          "crs_dep_time int, dep_delay double, loaded_at timestamp_ntz"
 
 
+# Legs built here are made up for the tests.
 def _leg(delay, day, code="AA"):
     return (dt.date(2021, 1, 1), code, 1, "JFK", "LAX", 900, delay, dt.datetime(2021, 2, day))
 

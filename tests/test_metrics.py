@@ -21,6 +21,7 @@ def test_baseline_matches_sql(spark, data_dir, name, folder):
     assert assert_same(run(spark, base), sql, base) > 0
 
 
+# Scores and labels built in these tests are made up for the tests.
 def test_metrics_of_known_cells(spark):
     rows = [(0.0, 0.0)] * 5 + [(0.0, 1.0)] * 2 + [(1.0, 0.0)] + [(1.0, 1.0)] * 2
     scored = spark.createDataFrame(rows, "delayed double, prediction double")

@@ -48,6 +48,7 @@ def test_train_only_history_keeps_test_delays_out(spark, records):
     assert after.select(*cols).exceptAll(before.select(*cols)).count() == 0
 
 
+# Grid results built here are made up for the test.
 def test_results_rank_by_auc(spark):
     rows = [{"family": "gbt", "max_iter": 50, "max_depth": 3, "auc": 0.7},
             {"family": "gbt", "max_iter": 50, "max_depth": 5, "auc": 0.9},
