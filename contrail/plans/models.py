@@ -222,6 +222,35 @@ def rank_settings(results: DataFrame, family: str) -> DataFrame:
                           F.row_number().over(w).cast("int").alias("rank"))
 
 
+# --- calibration ------------------------------------------------------------------------
+
+def calibration_report(records: DataFrame, family: str = "logistic", params: dict | None = None,
+                       bins: int = 10) -> DataFrame:
+    """Predicted against observed delay rate per probability band of the holdout.
+
+    One setting is fitted as in the comparison (balanced training rows);
+    holdout rows are grouped into ``bins`` equal-width bands of P(delayed):
+    rows, mean predicted probability and observed delayed share per band.
+    Balancing shifts predictions upward, which this report makes visible.
+    """
+    params = params or dict(SCORING_SETTING)
+    prepared = prepare(records)
+    try:
+        model = _estimator(family, params, max(32, prepared.max_categories)).fit(prepared.train)
+        prob = vector_to_array("probability")[1]
+        scored = model.transform(prepared.test).select(prob.alias("p"), F.col(LABEL).alias("y"))
+        band = F.least(F.floor(F.col("p") * bins), F.lit(bins - 1)).cast("int")
+        report = (scored.groupBy(band.alias("band"))
+                  .agg(F.count(F.lit(1)).alias("rows"), F.avg("p").alias("mean_prob"),
+                       F.avg("y").cast("double").alias("observed_rate"))
+                  .select(F.lit(family).alias("family"), "band",
+                          (F.col("band") / bins).cast("double").alias("band_low"),
+                          "rows", "mean_prob", "observed_rate"))
+        return stable(report)
+    finally:
+        prepared.release()
+
+
 # --- the baseline model --------------------------------------------------------------
 
 BASELINE_NUMERIC = ["crs_dep_time", "distance", "month", "day_of_week", "hist_origin_delay",
@@ -376,3 +405,7 @@ def run_baseline_confusion_matrix(spark, base_dir):
 
 def run_score_scheduled_flights(spark, base_dir):
     return score_schedule(T.flight_schedule(spark, base_dir), T.flight_records(spark, base_dir))[0]
+
+
+def run_model_calibration_report(spark, base_dir):
+    return calibration_report(T.flight_records(spark, base_dir))

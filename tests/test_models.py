@@ -108,3 +108,12 @@ def test_one_hot_slots_follow_the_index(spark, data_dir):
     assert len(onehot) == schedule.count()
     for r in onehot:
         assert r["active_slot"] == known.get(capped[r["schedule_id"]])
+
+
+def test_calibration_bands_cover_the_holdout(spark, records):
+    report = MD.calibration_report(records).collect()
+    assert sum(r["rows"] for r in report) == MD.prepare(records).n_scored
+    for r in report:
+        assert 0 <= r["band"] <= 9
+        assert r["band_low"] <= r["mean_prob"] <= r["band_low"] + 0.1 + 1e-12
+        assert 0.0 <= r["observed_rate"] <= 1.0
