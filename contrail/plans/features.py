@@ -503,6 +503,38 @@ def one_hot_schedule_categories(schedule: DataFrame, records: DataFrame) -> Data
     return out
 
 
+# --- monitoring -------------------------------------------------------------------
+
+#: Numeric model inputs whose monthly means the drift report follows.
+DRIFT_COLUMNS = ["crs_dep_time", "distance", "hist_origin_delay", "hist_route_delay", "holiday_flag",
+                 "is_clear", "is_showers", "is_storm", "is_snow", "hour_sin", "hour_cos",
+                 "origin_congestion", "dest_congestion", "delayed"]
+
+
+def feature_drift_by_month(features: DataFrame) -> DataFrame:
+    """Monthly mean of each numeric model input, to see when inputs shift.
+
+    One partial aggregation over the feature rows, one row per flight month.
+    """
+    aggs = [F.avg(F.col(c).cast("double")).alias(f"mean_{c}") for c in DRIFT_COLUMNS]
+    return (features.groupBy(F.trunc("fl_date", "month").alias("month_start"))
+            .agg(F.count(F.lit(1)).alias("rows"), *aggs))
+
+
+def _drift_sql() -> str:
+    means = ",\n       ".join(f"AVG(CAST({c} AS DOUBLE)) AS mean_{c}" for c in DRIFT_COLUMNS)
+    return f"""
+WITH feats AS ({BUILD_FLIGHT_FEATURES_SQL})
+SELECT CAST(date_trunc('month', fl_date) AS DATE) AS month_start, COUNT(*) AS rows,
+       {means}
+FROM feats GROUP BY 1
+"""
+
+
+#: The drift report in plain SQL (means agree up to summation order).
+FEATURE_DRIFT_BY_MONTH_SQL = _drift_sql()
+
+
 # --- entry points -----------------------------------------------------------------
 
 def run_build_flight_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -638,3 +670,7 @@ CSV_FLIGHT_FEATURES_SQL = _csv_features_sql()
 
 def run_csv_flight_features(spark, base_dir):
     return csv_flight_features(T.flight_csv_lines(spark, base_dir))
+
+
+def run_feature_drift_by_month(spark, base_dir):
+    return feature_drift_by_month(build_flight_features(T.flight_records(spark, base_dir)))

@@ -32,3 +32,10 @@ def test_feature_matches_sql(spark, data_dir, name, folder):
 def test_csv_features_match_sql(spark, data_dir, folder):
     base = os.path.join(data_dir, folder)
     assert assert_same(FT.run_csv_flight_features(spark, base), FT.CSV_FLIGHT_FEATURES_SQL, base, tol=1e-6) > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feature_drift_matches_sql(spark, data_dir, folder):
+    base = os.path.join(data_dir, folder)
+    assert assert_same(FT.run_feature_drift_by_month(spark, base), FT.FEATURE_DRIFT_BY_MONTH_SQL, base,
+                       tol=1e-9) == 60
