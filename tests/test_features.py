@@ -39,3 +39,12 @@ def test_feature_drift_matches_sql(spark, data_dir, folder):
     base = os.path.join(data_dir, folder)
     assert assert_same(FT.run_feature_drift_by_month(spark, base), FT.FEATURE_DRIFT_BY_MONTH_SQL, base,
                        tol=1e-9) == 60
+
+
+def test_joins_keep_the_row_count(spark, data_dir):
+    base = os.path.join(data_dir, "odd")
+    records = FT.T.flight_records(spark, base)
+    usable = records.filter(~FT.F.isnan("dep_delay")).count()
+    assert FT.run_build_flight_features(spark, base).count() == usable
+    assert FT.run_build_baseline_features(spark, base).count() == usable
+    assert FT.run_schedule_features(spark, base).count() == FT.T.flight_schedule(spark, base).count()
