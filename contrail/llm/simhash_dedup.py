@@ -1,6 +1,6 @@
 """Near-duplicate documents by SimHash fingerprints.
 
-A fingerprint is split into 16 segments of 4 bits, and the numbers of set bits
+A fingerprint is split into 32 segments of 2 bits, and the numbers of set bits
 per segment place it in a grid.  Two fingerprints that differ in d bits have
 counts that differ by d at most in sum (Manhattan distance), so a grid search
 within that distance finds every partner; only fingerprints that have a
@@ -21,7 +21,8 @@ from contrail.llm.common import documents, free_name, id_and_bytes, saved
 from contrail.llm.components import connected_components
 
 SEED = 42
-SEGMENTS, SEGMENT_BITS = 16, 4
+#: Segments of two bits: fine enough that few fingerprints meet by chance, even among billions.
+SEGMENTS = 32
 #: Hashes whose bits are counted at once, so that very long texts take little memory.
 CHUNK = 1 << 16
 
@@ -55,25 +56,30 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return id_and_bytes(docs).mapInArrow(of, "doc_id long, fingerprint long")
 
 
+def _long(bits: int) -> Column:
+    return F.lit(bits - (1 << 64) if bits >> 63 else bits)
+
+
 def _segment_counts(fingerprint: Column) -> Column:
-    """The 16 segments' numbers of set bits, each in 4 bits of one long."""
-    ones = F.lit(0x1111111111111111)
-    shifted = [F.shiftrightunsigned(fingerprint, i).bitwiseAND(ones) for i in range(SEGMENT_BITS)]
-    return sum(shifted[1:], shifted[0])
+    """The segments' numbers of set bits (0 to 2), each in 2 bits of one long."""
+    first = fingerprint.bitwiseAND(_long(0x5555555555555555))
+    second = F.shiftrightunsigned(fingerprint, 1).bitwiseAND(_long(0x5555555555555555))
+    return first.bitwiseXOR(second).bitwiseOR(F.shiftleft(first.bitwiseAND(second), 1))
 
 
 def _grid_cells(counts: Column) -> Column:
     """A point's own grid cell and those one step away; points two steps apart share one."""
     cells = [counts]
-    for i in range(SEGMENTS):
-        count, step = F.shiftrightunsigned(counts, 4 * i).bitwiseAND(F.lit(15)), F.lit(1 << 4 * i)
-        cells += [F.when(count < SEGMENT_BITS, counts + step), F.when(count > 0, counts - step)]
+    for i in range(0, 2 * SEGMENTS, 2):
+        count = F.shiftrightunsigned(counts, i).bitwiseAND(F.lit(3))
+        # Flipping the low bit steps between 0 and 1, flipping both between 1 and 2.
+        cells += [F.when(count < 2, counts.bitwiseXOR(_long(1 << i))),
+                  F.when(count > 0, counts.bitwiseXOR(_long(3 << i)))]
     return F.array_compact(F.array(*cells))
 
 
 def _one_bit_away(fingerprint: Column) -> Column:
-    masks = [1 << i if i < 63 else -(1 << 63) for i in range(64)]
-    return F.array(fingerprint, *(fingerprint.bitwiseXOR(F.lit(m)) for m in masks))
+    return F.array(fingerprint, *(fingerprint.bitwiseXOR(_long(1 << i)) for i in range(64)))
 
 
 def link_fingerprints(distinct: DataFrame) -> DataFrame:
