@@ -26,7 +26,7 @@ OTHER = "other"
 CLASSES, WORDS = 4, 13
 
 #: Distances beyond which a document is rejected, and the words it must have to be judged.
-MAX_CLASS_DISTANCE, MIN_CLASS_WORDS = 0.25, 50
+MAX_CLASS_DISTANCE, MIN_CLASS_WORDS = 0.27, 50
 MAX_WORD_DISTANCE, MIN_COMMON_WORDS = 0.5, 200
 
 
