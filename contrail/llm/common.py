@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +34,16 @@ def plain_words(data: bytes | None) -> list[bytes]:
     return data.translate(_LETTERS).split() if data else []
 
 
+def text_groups(batch: pa.RecordBatch, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of about ``size`` bytes of text, or one longer text, to bound a worker's memory."""
+    first = total = 0
+    for i, length in enumerate(pc.binary_length(batch.column("text")).fill_null(0).to_pylist(), 1):
+        total += length
+        if total > size or i == batch.num_rows:
+            yield batch.slice(first, i - first)
+            first, total = i, 0
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Folder that driver and executors share: the session's checkpoint folder.
 

@@ -13,11 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.common import documents, id_and_bytes, saved
+from contrail.llm.common import documents, id_and_bytes, saved, text_groups
 
 WINDOW = 20
 #: Words of the hashed runs by which windows are screened; every window has one such run as its least.
@@ -25,7 +26,7 @@ SEED_WORDS = 10
 #: Bits of the screen that is sent to all tasks, 64 MB at most.  Chance hits only send more windows to the full check.
 SCREEN_BITS = 29
 MULTIPLIER = 0x9E3779B97F4A7C15
-STORED_WORDS = 1_000_000
+STORED_WORDS = 500_000
 
 
 class _WordHashes(dict):
@@ -83,7 +84,7 @@ def _screen(texts: DataFrame, window: int) -> np.ndarray:
     """Bitmap of the screening hashes that occur at two places or more."""
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (some for whole in batches for some in text_groups(whole, 16_000_000)):
             found = [np.zeros(0, np.int64)]
             for text in batch.column(1):
                 _, least, runs = _windows((text.as_py() or b"").split(), window)
@@ -105,58 +106,64 @@ def _screen(texts: DataFrame, window: int) -> np.ndarray:
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``doc_id`` and ``starts``: the windows whose words also start earlier.
+    """``doc_id`` and ``spans`` ([start, stop) in words) of the windows whose words also start earlier.
 
     Earlier means in a smaller doc_id, or before in the same document.
-    Documents without such a window do not appear.
+    Documents without such a window do not appear.  Spans may touch or overlap.
     """
     texts = id_and_bytes(docs)
     bitmap = texts.sparkSession.sparkContext.broadcast(_screen(texts, window))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         screen = bitmap.value
-        for batch in batches:
-            parts = []
-            for doc_id, text in zip(*batch.columns, strict=True):
-                if not doc_id.is_valid:
+        for batch in (some for whole in batches for some in text_groups(whole)):
+            parts = [(np.zeros(0, np.int64),) * 3]
+            for i in pc.sort_indices(batch.column("doc_id")).to_pylist():
+                doc_id, text = batch.column(0)[i].as_py(), batch.column(1)[i].as_py()
+                if doc_id is None or not text:
                     continue
-                full, least, _ = _windows((text.as_py() or b"").split(), window)
+                full, least, _ = _windows(text.split(), window)
                 place = least & ((1 << SCREEN_BITS) - 1)
                 starts = np.flatnonzero(screen[place >> 3] >> (place & 7).astype(np.uint8) & 1)
-                parts.append((full[starts], np.full(len(starts), doc_id.as_py()), starts))
-            if not parts:
-                continue
+                parts.append((full[starts], np.full(len(starts), doc_id), starts))
             full, ids, starts = (np.concatenate(x) for x in zip(*parts, strict=True))
-            order = np.lexsort((starts, ids, full))
+            order = np.argsort(full, kind="stable")  # equal windows stay in the order of the corpus
             full, ids, starts = full[order], ids[order], starts[order]
-            known = np.diff(full, prepend=~full[:1]) == 0  # repeats inside the batch need no further search
+            known = np.diff(full, prepend=~full[:1]) == 0  # repeats that need no further search
             yield pa.RecordBatch.from_pydict({
                 "hash": np.where(known, ids, full), "doc_id": ids, "start": starts.astype(np.int32), "known": known})
 
     def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            full, known = (np.asarray(batch.column(n).to_numpy(zero_copy_only=False)) for n in ("hash", "known"))
-            again = np.diff(full, prepend=full[:1]) == 0
-            again[0] = last is not None and last == (known[0], full[0])
-            again[1:] &= known[1:] == known[:-1]
-            last = known[-1], full[-1]
-            yield batch.filter(pa.array(again | known)).select(["doc_id", "start"])
+            if batch.num_rows:
+                full, known = (batch.column(n).to_numpy(zero_copy_only=False) for n in ("hash", "known"))
+                again = np.diff(full, prepend=full[:1]) == 0
+                again[1:] &= known[1:] == known[:-1]
+                again[0] = last == (known[0], full[0])
+                last = known[-1], full[-1]
+                yield batch.filter(pa.array(again | known)).select(["doc_id", "start"])
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                ids, starts = (batch.column(n).to_numpy() for n in ("doc_id", "start"))
+                new = np.flatnonzero((np.diff(ids, prepend=~ids[:1]) != 0) | (np.diff(starts, prepend=starts[:1]) > window))
+                ends = np.append(new[1:], len(ids)) - 1
+                yield pa.RecordBatch.from_pydict({"doc_id": ids[new], "start": starts[new], "stop": starts[ends] + np.int32(window)})
 
     found = texts.mapInArrow(candidates, "hash long, doc_id long, start int, known boolean")
-    found = found.repartition("known", "hash").sortWithinPartitions("known", "hash", "doc_id", "start")
-    return found.mapInArrow(later, "doc_id long, start int").groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+    found = found.repartition("hash").sortWithinPartitions("hash", "known", "doc_id", "start").mapInArrow(later, "doc_id long, start int")
+    found = found.repartition("doc_id").sortWithinPartitions("doc_id", "start")
+    return (found.mapInArrow(stretches, "doc_id long, start int, stop int")
+            .groupBy("doc_id").agg(F.collect_list(F.array("start", "stop")).alias("spans")))
 
 
-def _covered(n_words: int, starts: list[int] | None, window: int) -> np.ndarray:
-    edges = np.zeros(n_words + 1, np.int32)
-    if starts:
-        at = np.array(starts)
-        np.add.at(edges, at, 1)
-        np.add.at(edges, at + window, -1)
-    return np.cumsum(edges[:-1]) > 0
+def _covered(n_words: int, spans: list[list[int]]) -> np.ndarray:
+    gone = np.zeros(n_words, bool)
+    for start, stop in spans:
+        gone[start:stop] = True
+    return gone
 
 
 def cut_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -168,15 +175,14 @@ def cut_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (some for whole in batches for some in text_groups(whole)):
             rows = []
-            for text, starts in zip(batch.column("text"), batch.column("starts"), strict=True):
+            for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
                 words = (text.as_py() or b"").split()
-                starts = starts.as_py()
-                if not starts:
+                if not spans.is_valid:
                     rows.append((len(words), [], b" ".join(words)))
                     continue
-                gone = _covered(len(words), starts, window)
+                gone = _covered(len(words), spans.as_py())
                 edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
                 rows.append((len(words), edges.tolist(), b" ".join(w for w, g in zip(words, gone.tolist(), strict=True) if not g)))
             yield pa.RecordBatch.from_arrays(
@@ -185,7 +191,7 @@ def cut_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 ["doc_id", "n_words", "factors", "kept"])
 
     marked = id_and_bytes(docs).join(saved(repeated_windows(docs, window)), "doc_id", "left")
-    return marked.select("doc_id", "text", "starts").mapInArrow(
+    return marked.select("doc_id", "text", "spans").mapInArrow(
         cut, "doc_id long, n_words long, factors array<array<long>>, kept binary")
 
 

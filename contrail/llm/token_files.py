@@ -17,13 +17,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contrail.llm.common import documents, id_and_bytes, saved, shared_folder
+from contrail.llm.common import documents, id_and_bytes, saved, shared_folder, text_groups
 from contrail.llm.rans import FrequencyTable, decode, encode
 from contrail.llm.token_ids import word_store
 
@@ -31,8 +30,6 @@ BLOCK_TOKENS = 1 << 20
 LANES, CHECKPOINT_STEPS = 4096, 128
 #: Token that follows every document.
 END_ID = 0
-#: Texts encoded together, in characters, to bound a worker's memory.
-GROUP_CHARS = 4_000_000
 
 BLOCKS = ("shard int, first long, n_tokens long, doc_ids array<long>, starts array<long>, sizes array<long>, "
           "places array<long>, states binary, words binary, crc32 long")
@@ -48,15 +45,10 @@ def tokenize(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         store, pack = word_store(tokenizer_path), zstandard.ZstdCompressor(level=1)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
-            first = size = 0
-            for i, length in enumerate(pa.compute.binary_length(batch.column(1)).fill_null(0).to_pylist(), 1):
-                size += length
-                if size > GROUP_CHARS or i == batch.num_rows:
-                    some = batch.slice(first, i - first)
-                    texts = [(x or b"").decode(errors="replace") for x in some.column(1).to_pylist()]
-                    ids = [_packed(np.frombuffer(x + end, "<u4"), pack) for x in store.encode(texts)]
-                    yield pa.RecordBatch.from_arrays([some.column(0), pa.array(ids, "binary")], ["doc_id", "ids"])
-                    first, size = i, 0
+            for some in text_groups(batch):
+                texts = [(x or b"").decode(errors="replace") for x in some.column(1).to_pylist()]
+                ids = [_packed(np.frombuffer(x + end, "<u4"), pack) for x in store.encode(texts)]
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(ids, "binary")], ["doc_id", "ids"])
 
     return id_and_bytes(docs).mapInArrow(of, "doc_id long, ids binary")
 

@@ -5,12 +5,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from functools import lru_cache
-from itertools import groupby
 
 import numpy as np
 
-#: Words kept in each Python worker, about 0.2 GB.
-STORED_WORDS = 1_000_000
+#: Words after which a Python worker forgets those it hasn't met since the last time; they take about 0.1 GB.
+STORED_WORDS = 500_000
 JOINED = 1000
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
@@ -31,6 +30,7 @@ class WordStore:
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.encode_special_tokens = True
         self.ids: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> Iterable[list[int]]:
         return (x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
@@ -40,18 +40,20 @@ class WordStore:
         for at in range(0, len(words), JOINED):  # in one text, which takes half the time
             some = words[at:at + JOINED]
             found = self.tokenizer.encode("".join(some), add_special_tokens=False)
-            ids = np.array(found.ids, "<u4")
-            ends = np.cumsum([len(list(g)) for _, g in groupby(found.word_ids)])[:-1]
-            self.ids.update(zip(some, map(bytes, np.split(ids, ends)), strict=True))
+            ids = np.array(found.ids, "<u4").tobytes()
+            ends = (4 * (np.flatnonzero(np.diff(found.word_ids, append=-1)) + 1)).tolist()
+            self.ids.update(zip(some, map(ids.__getitem__, map(slice, [0, *ends], ends)), strict=False))
         others = [p for p in pieces if p not in self.ids]
         self.ids.update(zip(others, (np.array(x, "<u4").tobytes() for x in self._encode(others)), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         if len(self.ids) > STORED_WORDS:
-            self.ids.clear()
+            self.ids, self.before = {}, self.ids
         pieces = [[] if _UNSURE.search(t) else _PIECE.findall(t) for t in texts]
-        self._add({p for some in pieces for p in some if p not in self.ids})
+        new = {p for some in pieces for p in some if p not in self.ids}
+        self.ids.update((p, self.before[p]) for p in new & self.before.keys())
+        self._add(new - self.before.keys())
         get = self.ids.__getitem__
         return [b"".join(map(get, some)) if some or not text else np.array(next(iter(self._encode([text]))), "<u4").tobytes()
                 for text, some in zip(texts, pieces, strict=True)]
