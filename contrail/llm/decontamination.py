@@ -26,7 +26,8 @@ AUTOMATON_WORDS = 500_000
 #: A document that is covered by leaks beyond this share goes as a whole.
 MAX_COVERAGE = 0.5
 
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+#: The words that plain_words takes, before they are lower-cased.
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 LEAKS = ("struct<n_words:long,spans:array<struct<start:long,stop:long,first_char:long,end_char:long>>,"
          "items:array<string>>")
 
