@@ -30,15 +30,23 @@ _SENSITIVE = re.compile(r"auth|bearer|credential|passw|passphrase|private|secret
 CONTEXT = 80
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
 _REST = re.compile(r"[A-Za-z0-9+/_=-]*")
-#: Compressed bytes per character from which a string counts as random; hexadecimal digits cost 0.5.
-MIN_NOVELTY = 0.5
+#: Compressed bytes per character from which a string counts as random; names made of known words cost less.
+MIN_NOVELTY = 0.8
 #: Identifiers and values that code is full of, which must not look new.
 IDENTIFIERS = (
     "0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ access_token refresh_token client_id client_secret "
     "authorization: Bearer api_key apiKey secret_key private_key public_key session_id username password passphrase "
     "signature example changeme placeholder your-token-here localhost 127.0.0.1 2023-01-01T00:00:00Z application/json "
     "Content-Type: https://www.example.com/index.html import return function const public static void string config "
-    "environment process.env os.environ getenv settings default null none true false version utf-8 sha256 base64 ")
+    "environment process.env os.environ getenv settings default null none true false version utf-8 sha256 base64 "
+    "account address amount array backup balance buffer cache change client column count country create current customer "
+    "database date delete description device document email enable error event field file filter find first format get "
+    "group handler header image index input insert item last length level limit line link list load local location log "
+    "manager many max message method min model module name network next node number object offset option order output "
+    "page parameter parent path payment place plugin position previous price process product profile project property "
+    "query queue range record region remove report request response result role row schema search select server service "
+    "set size source start state status step stop store system table target task template test text time title type "
+    "update upload url user valid value vendor view width window worker ")
 
 
 def novelty(text: str, start: int, stop: int, compress=zstandard.ZstdCompressor(
