@@ -82,7 +82,7 @@ VALIDATION_RULES = ["bad_delay", "bad_time", "bad_distance", "bad_airport", "bad
 def first_failed_rule(df: DataFrame) -> Column:
     """Name of the first rule a record fails, null for a valid record."""
     t, dist = F.col("crs_dep_time"), F.col("distance")
-    airport_ok = lambda c: F.coalesce(F.col(c).rlike("^[A-Z]{3}$"), F.lit(False))
+    airport_ok = lambda c: F.coalesce(F.col(c).rlike(r"\A[A-Z]{3}\z"), F.lit(False))
     checks = [
         ("bad_delay", F.isnan("dep_delay")),
         ("bad_time", t.isNull() | (t < 1) | (t > 2400) | (t % 100 > 59)),

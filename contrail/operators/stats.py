@@ -144,7 +144,8 @@ class DelayStatistics:
         else:
             cap_totals = self.totals if cap_rows is None else stable(route_totals(cap_rows))
         self.cap_totals = cap_totals
-        self.origin_history = origin_history(self.totals)
+        # Stored as well, so that its own few rows decide how it is joined.
+        self.origin_history = stable(origin_history(self.totals))
         self.route_history = route_history(self.totals)
         self.origin_counts = (self.origin_history.select(F.col("origin").alias("airport"), "flights")
                               if cap_rows is None and not cap_flag else airport_counts(cap_totals, "origin"))

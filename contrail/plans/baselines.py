@@ -12,23 +12,24 @@ from pyspark.sql import functions as F
 
 from contrail.functions.delays import with_delay_minutes
 from contrail.operators import metrics as M
-from contrail.operators import stats as S
 from contrail.sources import tables as T
 
 
-def route_scored(records: DataFrame) -> DataFrame:
-    """Usable flights with ``score`` = the mean delay of their route and the label."""
-    rows = with_delay_minutes(records).select("origin", "dest", "d")
-    hist = S.route_history(S.route_totals(rows)).select(
-        F.col("origin").alias("__o"), F.col("dest").alias("__d"), "hist_route_delay")
-    joined = rows.join(hist, (F.col("origin") == F.col("__o")) & (F.col("dest") == F.col("__d")), "left")
-    return joined.select(F.col("hist_route_delay").alias("score"),
-                         F.when(F.col("d") >= 15, 1.0).otherwise(0.0).alias("delayed"))
+def route_outcomes(records: DataFrame) -> DataFrame:
+    """Per directed route: ``score``, its mean delay, and its ``late`` and ``on_time`` flights.
+
+    A route's flights all have the same score, so these few rows stand for all
+    flights, and no flight is joined with its route.
+    """
+    late = F.count_if(F.col("d") >= 15)
+    return with_delay_minutes(records).groupBy("origin", "dest").agg(
+        F.avg("d").alias("score"), late.alias("late"), (F.count(F.lit(1)) - late).alias("on_time"))
 
 
 def route_history_auc(records: DataFrame) -> DataFrame:
     """One row: auc of the route mean as a score, positives and negatives."""
-    return M.auc_summary(route_scored(records), "score", "delayed")
+    return M.auc_from_counts(route_outcomes(records).groupBy(F.col("score").alias("s")).agg(
+        F.sum("late").alias("pos"), F.sum("on_time").alias("neg")))
 
 
 ROUTE_HISTORY_AUC_SQL = """
@@ -43,19 +44,22 @@ SELECT CASE WHEN p > 0 AND n > 0 THEN w / (p * n) END AS auc, CAST(p AS BIGINT)
 """
 
 
-def rule_predictions(records: DataFrame, threshold: float = 15.0) -> DataFrame:
-    """``delayed`` (float) and the rule's ``prediction`` (double) per usable flight."""
-    scored = route_scored(records)
-    return scored.select(F.col("delayed").cast("float").alias("delayed"),
-                         F.when(F.col("score") >= threshold, 1.0).otherwise(0.0).alias("prediction"))
-
-
-def rule_confusion_matrix(records: DataFrame) -> DataFrame:
-    return M.confusion_matrix(rule_predictions(records))
+def rule_confusion_matrix(records: DataFrame, threshold: float = 15.0) -> DataFrame:
+    """Flights per label and prediction of the rule, for the pairs that occur."""
+    predicted = F.when(F.col("score") >= threshold, 1.0).otherwise(0.0).alias("prediction")
+    counts = route_outcomes(records).select(predicted, F.explode(F.array(
+        F.struct(F.lit(0.0).cast("float").alias("delayed"), F.col("on_time").alias("n")),
+        F.struct(F.lit(1.0).cast("float").alias("delayed"), F.col("late").alias("n")))).alias("part"))
+    return (counts.groupBy("part.delayed", "prediction").agg(F.sum("part.n").alias("count")).where("count > 0")
+            .orderBy("delayed", "prediction"))
 
 
-def rule_classification_metrics(records: DataFrame) -> DataFrame:
-    return M.classification_metrics(rule_predictions(records))
+def rule_classification_metrics(records: DataFrame, threshold: float = 15.0) -> DataFrame:
+    yes = F.col("score") >= threshold
+    total = lambda n, when: F.coalesce(F.sum(F.when(when, F.col(n))), F.lit(0))
+    return M.metrics_from_cells(route_outcomes(records).agg(
+        total("on_time", ~yes).alias("tn"), total("on_time", yes).alias("fp"),
+        total("late", ~yes).alias("fn"), total("late", yes).alias("tp")))
 
 
 RULE_CONFUSION_MATRIX_SQL = """

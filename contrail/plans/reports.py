@@ -425,7 +425,7 @@ def delay_cause_breakdown(records: DataFrame) -> DataFrame:
     Cause minutes are reported only for arrivals 15 or more minutes late; a
     carrier whose late arrivals report no minutes gets null shares.
     """
-    late = records.filter(F.col("arr_delay") >= 15)
+    late = records.filter((F.col("arr_delay") >= 15) & ~F.isnan("arr_delay"))
     sums = [F.sum(F.coalesce(F.col(c), F.lit(0.0))).alias(c) for c in CAUSE_COLUMNS]
     agg = late.groupBy("airline_code").agg(F.count(F.lit(1)).alias("late_arrivals"), *sums)
     total = sum((F.col(c) for c in CAUSE_COLUMNS[1:]), F.col(CAUSE_COLUMNS[0]))
@@ -439,7 +439,7 @@ WITH a AS (SELECT airline_code, COUNT(*) AS late_arrivals,
                   SUM(COALESCE(delay_due_carrier, 0)) AS c, SUM(COALESCE(delay_due_weather, 0)) AS w,
                   SUM(COALESCE(delay_due_nas, 0)) AS n, SUM(COALESCE(delay_due_security, 0)) AS s,
                   SUM(COALESCE(delay_due_late_aircraft, 0)) AS l
-           FROM flight_records WHERE arr_delay >= 15 GROUP BY 1)
+           FROM flight_records WHERE arr_delay >= 15 AND NOT isnan(arr_delay) GROUP BY 1)
 SELECT airline_code, late_arrivals, c + w + n + s + l AS cause_minutes,
        CASE WHEN c + w + n + s + l > 0 THEN c / (c + w + n + s + l) END AS carrier_share,
        CASE WHEN c + w + n + s + l > 0 THEN w / (c + w + n + s + l) END AS weather_share,

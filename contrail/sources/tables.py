@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.sources.snapshots import path_exists
+
 #: Tables the library works with.
 FLIGHT_RECORDS = "flight_records"
 FLIGHT_CSV_LINES = "flight_csv_lines"
@@ -17,17 +17,15 @@ CARRIERS = "carriers"
 LEG_KEY = ["fl_date", "airline_code", "fl_number", "origin", "dest", "crs_dep_time"]
 
 
-def table_path(base_dir: str, name: str) -> str:
-    """Path of table ``name`` under ``base_dir`` (``name.parquet`` or ``name``)."""
-    candidate = os.path.join(base_dir, f"{name}.parquet")
-    if "://" in base_dir or os.path.exists(candidate):
-        return candidate
-    return os.path.join(base_dir, name)
+def table_path(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Path of table ``name`` under ``base_dir`` (``name.parquet`` or ``name``), in any store that Spark reads."""
+    folder = f"{base_dir.rstrip('/')}/{name}"
+    return f"{folder}.parquet" if path_exists(spark, f"{folder}.parquet") else folder
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one Parquet table; column pruning and filters reach the scan."""
-    return spark.read.parquet(table_path(base_dir, name))
+    return spark.read.parquet(table_path(spark, base_dir, name))
 
 
 def as_timestamps(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from contrail.operators import metrics as M
 from contrail.plans import baselines as B
@@ -66,3 +67,12 @@ def test_auc_matches_brute_force_over_many_partitions(spark):
 def test_auc_is_null_without_both_classes(spark):
     scored = spark.createDataFrame([(0.1, 1.0), (0.2, 1.0)], "s double, y double")
     assert M.area_under_roc(scored, "s", "y") is None
+
+
+def test_auc_is_repeatable_and_equals_mllib_on_many_scores(spark):
+    scored = spark.range(1_000_000).select(
+        ((F.col("id") * 7919) % 1_000_003 / 1e6).alias("score"),
+        (F.pmod(F.xxhash64("id"), F.lit(10)) < 3).cast("double").alias("delayed"))
+    areas = {M.area_under_roc(scored, "score") for _ in range(3)}
+    assert len(areas) == 1
+    assert abs(areas.pop() - M.area_under_roc_mllib(scored, "score")) < 1e-9
