@@ -190,7 +190,9 @@ def cut_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                  pa.array([r[1] for r in rows], pa.list_(pa.list_(pa.int64()))), pa.array([r[2] for r in rows], "binary")],
                 ["doc_id", "n_words", "factors", "kept"])
 
-    marked = id_and_bytes(docs).join(saved(repeated_windows(docs, window)), "doc_id", "left")
+    # The spans are hashed by doc_id, so that the long texts need no sorting.
+    spans = saved(repeated_windows(docs, window)).hint("shuffle_hash")
+    marked = id_and_bytes(docs).join(spans, "doc_id", "left")
     return marked.select("doc_id", "text", "spans").mapInArrow(
         cut, "doc_id long, n_words long, factors array<array<long>>, kept binary")
 
