@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,9 @@ from contrail.sources.tables import read_table
 #: Words are runs of characters other than space and the controls \t \n \v \f \r.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Words whose hashes a Python worker keeps.
+STORED_WORDS = 500_000
+
 #: Lower-cases A-Z and blanks every ASCII character that is neither letter nor digit.
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -34,6 +38,16 @@ def plain_words(data: bytes | None) -> list[bytes]:
     return data.translate(_LETTERS).split() if data else []
 
 
+class WordHashes(dict):
+    """Hash of each word, kept for the words met lately."""
+
+    def __missing__(self, word: bytes | str) -> int:
+        if len(self) > STORED_WORDS:
+            self.clear()
+        self[word] = value = xxhash.xxh64_intdigest(word)
+        return value
+
+
 def text_groups(batch: pa.RecordBatch, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """``batch`` in slices of about ``size`` bytes of text, or one longer text, to bound a worker's memory."""
     first = total = 0

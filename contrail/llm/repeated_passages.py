@@ -14,11 +14,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.common import documents, id_and_bytes, saved, text_groups
+from contrail.llm.common import WordHashes, documents, id_and_bytes, saved, text_groups
 
 WINDOW = 20
 #: Words of the hashed runs by which windows are screened; every window has one such run as its least.
@@ -26,18 +25,8 @@ SEED_WORDS = 10
 #: Bits of the screen that is sent to all tasks, 64 MB at most.  Chance hits only send more windows to the full check.
 SCREEN_BITS = 29
 MULTIPLIER = 0x9E3779B97F4A7C15
-STORED_WORDS = 500_000
 
-
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > STORED_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
-
-
-_hashes = _WordHashes()
+_hashes = WordHashes()
 
 
 def _run_hashes(words: list[bytes], lengths: tuple[int, ...]) -> list[np.ndarray]:

@@ -1,12 +1,13 @@
 """Near-duplicates, repeated passages and fuzzy lines against brute force."""
 
+import random
 from itertools import combinations
 
 import pytest
 
 from contrail.llm import fuzzy_lines, repeated_passages, simhash_dedup
 from contrail.llm.components import connected_components
-from tests.llm.sample import table, texts
+from tests.llm.sample import VOCABULARY, table, texts
 
 
 def groups(nodes, links):
@@ -65,6 +66,36 @@ def test_lines_that_nearly_repeat_go(spark):
     assert rows == {(0, 0): True, (1, 0): False, (4, 0): True}
 
 
+def edit_distance(a, b):
+    row = range(len(b) + 1)
+    for i, x in enumerate(a, 1):
+        last, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_lines_are_grouped_like_all_pairs(spark):
+    r = random.Random(3)
+    lines = []
+    for _ in range(4):
+        words = [r.choice(VOCABULARY).lower() for _ in range(20)]
+        for _ in range(12):
+            words = [*words[:(k := r.randrange(20))], r.choice(("x", "stone", "river")), *words[k + 1:]]
+            lines.append(" ".join(words))
+    lines += [" ".join(["la"] * n) for n in range(5, 40, 3)]  # equal fingerprints, different lengths
+    docs = table(spark, ["\n".join(lines[i::5]) for i in range(5)])
+    marked = {r.line_hash: r for r in fuzzy_lines.marked_lines(docs).collect()}
+    similar = [(a, b) for a, b in combinations(marked, 2)
+               if edit_distance(x := marked[a].line, y := marked[b].line) <= int(max(len(x), len(y)) * (1 - 0.8))]
+    near = [(a, b) for a, b in similar if ((marked[a].fingerprint ^ marked[b].fingerprint) % 2**64).bit_count() <= 3]
+    got = fuzzy_lines.link_lines(fuzzy_lines.marked_lines(docs)).collect()
+    assert near
+    assert {frozenset(x) for x in got} <= set(map(frozenset, similar))
+    found = groups(marked, got)
+    assert all(found[a] == found[b] for a, b in near)
+
+
 @pytest.mark.parametrize("run", [lambda d: simhash_dedup.near_duplicates(d), lambda d: fuzzy_lines.repeated_lines(d),
                                  lambda d: repeated_passages.cut_repeated_passages(d)])
 def test_empty_tables(spark, run):
