@@ -87,7 +87,7 @@ def test_lines_are_grouped_like_all_pairs(spark):
     docs = table(spark, ["\n".join(lines[i::5]) for i in range(5)])
     marked = {r.line_hash: r for r in fuzzy_lines.marked_lines(docs).collect()}
     similar = [(a, b) for a, b in combinations(marked, 2)
-               if edit_distance(x := marked[a].line, y := marked[b].line) <= int(max(len(x), len(y)) * (1 - 0.8))]
+               if 5 * edit_distance(x := marked[a].words, y := marked[b].words) <= max(len(x), len(y))]
     near = [(a, b) for a, b in similar if ((marked[a].fingerprint ^ marked[b].fingerprint) % 2**64).bit_count() <= 3]
     got = fuzzy_lines.link_lines(fuzzy_lines.marked_lines(docs)).collect()
     assert near
