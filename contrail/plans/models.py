@@ -19,6 +19,7 @@ import itertools
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
                                        RandomForestClassifier)
@@ -91,8 +92,8 @@ def prepare(records: DataFrame, stats_from: str = "all", seed: int = SEED) -> Pr
     indexer = FT.category_indexer(handle_invalid="skip").fit(balanced)
     assembler = FT.vector_assembler()
     # Every fit iterates over the training vectors many times, so spread them
-    # over all task slots once, before they are materialised.
-    slots = records.sparkSession.sparkContext.defaultParallelism
+    # over all task slots once, before they are materialised; large tables get more parts.
+    slots = max(records.sparkSession.sparkContext.defaultParallelism, 2 * train.count() // PART_ROWS)
     train_vec = stable(assembler.transform(indexer.transform(balanced)).select("features", LABEL)
                        .repartition(slots))
     test_vec = stable(assembler.transform(indexer.transform(test)).select("features", LABEL))
@@ -121,9 +122,10 @@ def _estimator(family: str, params: dict, max_bins: int):
 
 def evaluate(model, test: DataFrame) -> dict:
     """auc from the raw score, then accuracy, on-time precision and recall and weighted F1."""
-    scored = model.transform(test)
+    scored = model.transform(test).select(LABEL, "prediction", "rawPrediction").persist(StorageLevel.MEMORY_AND_DISK)
     metrics = M.classification_metrics(scored, LABEL, "prediction").first().asDict()
     metrics["auc"] = M.area_under_roc(scored, "rawPrediction", LABEL)
+    scored.unpersist()
     return metrics
 
 
@@ -151,12 +153,26 @@ def fit_settings(prepared: Prepared, settings: list[tuple[str, dict]], paralleli
         return list(pool.map(run, settings))
 
 
+def feature_importance(records: DataFrame, num_trees: int = 100, max_depth: int = 10) -> DataFrame:
+    """The model inputs by their share in what a random forest's splits gain; ties by slot."""
+    prepared = prepare(records)
+    checkpoint_dir(records.sparkSession)
+    forest = _estimator("random_forest", {"num_trees": num_trees, "max_depth": max_depth}, max(32, prepared.max_categories))
+    shares = forest.fit(prepared.train).featureImportances.toArray()
+    order = sorted(range(len(shares)), key=lambda i: (-shares[i], i))
+    rows = [(i, name, float(shares[i]), order.index(i) + 1) for i, name in enumerate(FT.VECTOR_INPUTS)]
+    return records.sparkSession.createDataFrame(rows, "slot int, feature string, importance double, rank int")
+
+
 def fit_grid(prepared: Prepared, family: str, grid: dict | None = None, parallelism: int = 4) -> list[dict]:
     """Fit every setting of one family's grid; score on the holdout."""
     points = grid_points(grid or GRIDS[family])
     return fit_settings(prepared, [(family, p) for p in points], parallelism)
 
 
+#: Training rows that one task reads at most, about.
+PART_ROWS = 500_000
+
 RESULT_SCHEMA = StructType([
     StructField("family", StringType()), StructField("reg_param", DoubleType()),
     StructField("elastic_net_param", DoubleType()), StructField("num_trees", IntegerType()),
@@ -386,6 +402,10 @@ def run_tune_gbt(spark, base_dir):
     return tune(T.flight_records(spark, base_dir), "gbt")
 
 
+def run_feature_importance(spark, base_dir):
+    return feature_importance(T.flight_records(spark, base_dir))
+
+
 def run_rank_model_settings(spark, base_dir):
     return rank_settings(run_tune_logistic(spark, base_dir), "logistic")
 

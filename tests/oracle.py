@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["flight_records", "flight_csv_lines", "flight_schedule", "carriers"]
+TABLES = ["flight_records", "flight_csv_lines", "flight_schedule", "carriers", "aircraft_legs"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
