@@ -597,14 +597,14 @@ CSV_FEATURE_COLUMNS = ["line_id", "airline", "origin", "dest", "month", "day_of_
                        "origin_congestion", "dest_congestion", "delayed"]
 
 
-def csv_flight_features(lines: DataFrame) -> DataFrame:
+def csv_features(lines: DataFrame) -> DataFrame:
     """The full feature table computed from raw CSV lines, one row per accepted line.
 
     The lines are parsed once and materialised (checkpointed when the
     session names a checkpoint folder); the result reads that copy.
 
-    History means also count short rows (13 to 28 fields with a usable
-    delay), which yield no feature row; caps and congestion count accepted
+    History means also count rejected lines of 13 fields or more with a usable
+    delay, which yield no feature row; caps and congestion count accepted
     rows only.  The weather band comes from the weather field, blank = clear.
     """
     from contrail.session import stable
@@ -616,7 +616,12 @@ def csv_flight_features(lines: DataFrame) -> DataFrame:
                         F.col("dep_delay").alias("d"), "crs_dep_time", "distance", "weather_value")
     history = CL.history_rows(classified, flag="accepted")
     stats = S.DelayStatistics(history, top_n=S.TOP_N, cap_flag="accepted")
-    return full_features(rows, stats, ["line_id"]).select(*CSV_FEATURE_COLUMNS)
+    return full_features(rows, stats, ["line_id"])
+
+
+def csv_flight_features(lines: DataFrame) -> DataFrame:
+    """The columns of ``csv_features`` that describe a flight by its CSV line."""
+    return csv_features(lines).select(*CSV_FEATURE_COLUMNS)
 
 
 def write_csv_features(lines: DataFrame, features_path: str, quarantine_path: str,
@@ -635,7 +640,7 @@ a AS (SELECT line_id, parsed_date AS fl_date, f[4] AS airline, f[7] AS origin, f
              {_zero_sql('f[11]')} AS crs, {_zero_sql('f[13]')} AS d, {_finite_sql('f[29]')} AS w
       FROM o WHERE outcome = 'accepted'),
 hrows AS (SELECT f[7] AS origin, f[9] AS dest, {_zero_sql('f[13]')} AS d FROM o
-          WHERE outcome IN ('accepted', 'short_row')),
+          WHERE outcome IN ('accepted', 'short_row', 'bad_time', 'bad_distance')),
 oh AS (SELECT origin, AVG(d) AS ho FROM hrows GROUP BY 1),
 rh AS (SELECT origin, dest, AVG(d) AS hr FROM hrows GROUP BY 1, 2),
 ot AS (SELECT origin FROM (SELECT origin, COUNT(*) AS n FROM a GROUP BY 1) ORDER BY n DESC, origin LIMIT 30),

@@ -33,6 +33,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType,
 from contrail.operators import metrics as M
 from contrail.operators import sampling as SM
 from contrail.operators import stats as S
+from contrail.operators.cleaning import drop_incomplete
 from contrail.plans import features as FT
 from contrail.session import checkpoint_dir, stable
 from contrail.sources import tables as T
@@ -78,14 +79,21 @@ def _split_features(records: DataFrame, stats_from: str, seed: int) -> DataFrame
 
 
 def prepare(records: DataFrame, stats_from: str = "all", seed: int = SEED) -> Prepared:
-    """Split, balance, index and assemble; the vectors are materialised once.
+    """Split, balance, index and assemble the flight records."""
+    return prepare_split(_split_features(records, stats_from, seed), seed)
 
-    The split feature table is materialised first, so counting the classes,
+
+def prepare_split(features: DataFrame, seed: int = SEED) -> Prepared:
+    """Balance, index and assemble feature rows that have a ``split`` and a ``row_key``.
+
+    Rows with a null or NaN model input are left out, and the vectors are
+    materialised once.  The split feature table is materialised first, so counting the classes,
     fitting the indexes and assembling both sides read it instead of
     rebuilding the features.  Balancing is a deterministic hash draw, so
     reading it twice gives the same rows.
     """
-    feats = stable(_split_features(records, stats_from, seed))
+    numbers = [c for c in FT.VECTOR_INPUTS if c in features.columns]
+    feats = stable(drop_incomplete(features, numbers))
     train = feats.filter(F.col("split") == "train")
     test = feats.filter(F.col("split") == "test")
     balanced = SM.balance_classes(train, LABEL, seed, key=["row_key"])
@@ -93,7 +101,7 @@ def prepare(records: DataFrame, stats_from: str = "all", seed: int = SEED) -> Pr
     assembler = FT.vector_assembler()
     # Every fit iterates over the training vectors many times, so spread them
     # over all task slots once, before they are materialised; large tables get more parts.
-    slots = max(records.sparkSession.sparkContext.defaultParallelism, 2 * train.count() // PART_ROWS)
+    slots = max(features.sparkSession.sparkContext.defaultParallelism, 2 * train.count() // PART_ROWS)
     train_vec = stable(assembler.transform(indexer.transform(balanced)).select("features", LABEL)
                        .repartition(slots))
     test_vec = stable(assembler.transform(indexer.transform(test)).select("features", LABEL))
@@ -210,7 +218,11 @@ def results_frame(spark: SparkSession, results: list[dict]) -> DataFrame:
 def compare_models(records: DataFrame, families=("logistic", "random_forest", "gbt"),
                    stats_from: str = "all", grids: dict | None = None, parallelism: int = 4) -> DataFrame:
     """Every setting of every family on one holdout, ranked by auc per family."""
-    prepared = prepare(records, stats_from)
+    return compare_prepared(prepare(records, stats_from), families, grids, parallelism)
+
+
+def compare_prepared(prepared: Prepared, families, grids: dict | None = None, parallelism: int = 4) -> DataFrame:
+    """As ``compare_models``, on prepared vectors, which are released afterwards."""
     settings = [(family, p) for family in families
                 for p in grid_points((grids or {}).get(family) or GRIDS[family])]
     try:
@@ -220,7 +232,7 @@ def compare_models(records: DataFrame, families=("logistic", "random_forest", "g
         results = [r for _, r in sorted(zip(order, fitted))]
     finally:
         prepared.release()
-    return results_frame(records.sparkSession, results)
+    return results_frame(prepared.train.sparkSession, results)
 
 
 def tune(records: DataFrame, family: str, grid: dict | None = None) -> DataFrame:
