@@ -63,7 +63,29 @@ def test_lines_that_nearly_repeat_go(spark):
     line = "The quick brown fox jumps over the lazy dog near the old river bank on day {} of the long warm summer"
     docs = table(spark, [line.format(1) + "\nshort line", line.format(2).upper(), None, "", "Something else is written in this line"])
     rows = {(r.doc_id, r.line_no): r.kept for r in fuzzy_lines.repeated_lines(docs).collect()}
-    assert rows == {(0, 0): True, (1, 0): False, (4, 0): True}
+    assert rows == {(0, 0): True, (0, 1): True, (1, 0): False, (4, 0): True}
+
+
+def test_short_lines_go_if_equal(spark):
+    docs = table(spark, ["short line\n数据很重要", "Short line!\nshort lines\n数据很重要。"])
+    rows = {(r.doc_id, r.line_no): r.kept for r in fuzzy_lines.repeated_lines(docs).collect()}
+    assert rows == {(0, 0): True, (0, 1): True, (1, 0): False, (1, 1): True, (1, 2): False}
+
+
+def test_lone_pairs_at_the_least_similarity_are_linked(spark):
+    r = random.Random(4)
+    lines, pairs = [], 0
+    for n in [*range(5, 31), 60, 120] * 10:
+        words = [f"w{r.choice('abcdefgh')}{''.join(r.choices('abcdefghij', k=6))}" for _ in range(n)]
+        edited = words[:]
+        for k in r.sample(range(n), n // 5):
+            edited[k] = "x" + "".join(r.choices("abcdefghij", k=6))
+        lines += [" ".join(words), " ".join(edited)]
+        pairs += 1
+    rows = fuzzy_lines.repeated_lines(table(spark, lines)).collect()
+    group = {r.doc_id: r.group for r in rows}
+    assert sum(group[2 * i] == group[2 * i + 1] for i in range(pairs)) >= 0.99 * pairs
+    assert len(set(group.values())) >= pairs
 
 
 def edit_distance(a, b):
@@ -94,6 +116,7 @@ def test_lines_are_grouped_like_all_pairs(spark):
     assert {frozenset(x) for x in got} <= set(map(frozenset, similar))
     found = groups(marked, got)
     assert all(found[a] == found[b] for a, b in near)
+    assert found == groups(marked, similar)
 
 
 @pytest.mark.parametrize("run", [lambda d: simhash_dedup.near_duplicates(d), lambda d: fuzzy_lines.repeated_lines(d),
