@@ -11,7 +11,7 @@ import json
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict,
@@ -45,6 +45,17 @@ def canonical_json(value: object) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
+def _numbered(rows: DataFrame, name: str, fields: list[str]) -> DataFrame:
+    """The different ``rows`` of each id with their ``number``, and every row without an id."""
+    key = ["conv_id", "call_id"]
+    has_id = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    rows = rows.select(*key, F.struct(*fields).alias(name))
+    different = rows.where(has_id).groupBy(*key, name).agg(F.count("*").alias(f"n_{name}s"))
+    numbered = different.withColumn("number", F.row_number().over(Window.partitionBy(*key).orderBy(name)))
+    return numbered.unionByName(rows.where(~has_id).withColumns(
+        {f"n_{name}s": F.lit(1).cast("long"), "number": F.lit(None).cast("int")}))
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
     """One row per call, with its result, the first fault found and the linked pair as JSON.
 
@@ -52,15 +63,15 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
     ``results`` has conv_id, turn, call_id and content.  ``schemas`` are the
     tools' argument schemas by name.
 
-    Of several results for one call the earliest counts, as do calls that
-    share an id; ties go to the smaller text.  A result without a call gives a
-    row too.  Null ids match nothing.  ``position`` (turn, then 0 for a call
+    Calls that share an id are numbered by turn, as are results, and the n-th
+    call gets the n-th result; ties go to the smaller text.  Rows that repeat
+    a call or result with an id count once, in ``n_calls`` and ``n_results``.  A result
+    without a call gives a row too.  Null ids match nothing, and have no ``number``.  ``position`` (turn, then 0 for a call
     and 1 for a result) sorts a conversation; ``result_position`` is never before its call's.
     """
-    key = ["conv_id", "call_id"]
-    first_call = calls.groupBy(*key).agg(F.min(F.struct("turn", "name", "arguments")).alias("call"), F.count("*").alias("n_calls"))
-    first_result = results.groupBy(*key).agg(F.min(F.struct("turn", "content")).alias("result"), F.count("*").alias("n_results"))
-    linked = first_call.join(first_result, key, "full").select(
+    key = ["conv_id", "call_id", "number"]
+    linked = _numbered(calls, "call", ["turn", "name", "arguments"]).join(
+        _numbered(results, "result", ["turn", "content"]), key, "full").select(
         *key, "call.turn", "call.name", "call.arguments", "n_calls", F.col("result.turn").alias("result_turn"),
         "result.content", "n_results",
         F.struct(F.coalesce("call.turn", "result.turn").alias("turn"), F.lit(0).alias("part")).alias("position"),
