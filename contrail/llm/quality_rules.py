@@ -27,7 +27,8 @@ CLASSES, WORDS = 4, 13
 
 #: Distances beyond which a document is rejected, and the words it must have to be judged.
 MAX_CLASS_DISTANCE, MIN_CLASS_WORDS = 0.27, 50
-MAX_WORD_DISTANCE, MIN_COMMON_WORDS = 0.5, 200
+#: The limit for common words is a share of the distance that a text without any of them has in its language.
+MAX_WORD_SHARE, MIN_COMMON_WORDS = 0.95, 50
 
 
 def measure(docs: DataFrame, *carried: Column) -> DataFrame:
@@ -98,13 +99,15 @@ def judge(measured: DataFrame, references: DataFrame) -> DataFrame:
 
     ``references`` has one row per language, five at most, so it is broadcast.
     """
-    judged = measured.join(F.broadcast(references), "language", "left").withColumns({
+    bare = references.withColumn("bare", F.expr("transform(word_reference, (n, i) -> if(i = size(word_reference) - 1, 1L, 0L))"))
+    limits = bare.withColumn("bare_distance", jensen_shannon_distance("bare", "word_reference")).drop("bare")
+    judged = measured.join(F.broadcast(limits), "language", "left").withColumns({
         "class_distance": jensen_shannon_distance("classes", "class_reference"),
         "word_distance": jensen_shannon_distance("common", "word_reference"),
         "base_failed": F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")})
     strays = (((F.col("n_words") >= MIN_CLASS_WORDS) & (F.col("class_distance") > MAX_CLASS_DISTANCE))
-              | ((F.col("n_words") >= MIN_COMMON_WORDS) & (F.col("word_distance") > MAX_WORD_DISTANCE)))
-    return judged.withColumn("kept", ~F.col("base_failed") & ~strays)
+              | ((F.col("n_words") >= MIN_COMMON_WORDS) & (F.col("word_distance") > MAX_WORD_SHARE * F.col("bare_distance"))))
+    return judged.withColumn("kept", ~F.col("base_failed") & ~strays).drop("bare_distance")
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
