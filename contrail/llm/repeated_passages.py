@@ -94,6 +94,11 @@ def _screen(texts: DataFrame, window: int) -> np.ndarray:
     return bitmap
 
 
+def _firsts(new: np.ndarray) -> np.ndarray:
+    """For each place the last one up to it where ``new`` is true."""
+    return np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+
+
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id`` and ``spans`` ([start, stop) in words) of the windows whose words also start earlier.
 
@@ -118,19 +123,25 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             full, ids, starts = (np.concatenate(x) for x in zip(*parts, strict=True))
             order = np.argsort(full, kind="stable")  # equal windows stay in the order of the corpus
             full, ids, starts = full[order], ids[order], starts[order]
-            known = np.diff(full, prepend=~full[:1]) == 0  # repeats that need no further search
+            first = _firsts(np.diff(full, prepend=~full[:1]) != 0)
+            known = (ids != ids[first]) | (starts != starts[first])  # repeats that need no further search
             yield pa.RecordBatch.from_pydict({
                 "hash": np.where(known, ids, full), "doc_id": ids, "start": starts.astype(np.int32), "known": known})
 
     def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
+        last = origin = None
         for batch in batches:
             if batch.num_rows:
-                full, known = (batch.column(n).to_numpy(zero_copy_only=False) for n in ("hash", "known"))
-                again = np.diff(full, prepend=full[:1]) == 0
-                again[1:] &= known[1:] == known[:-1]
-                again[0] = last == (known[0], full[0])
-                last = known[-1], full[-1]
+                full, known, ids, starts = (
+                    batch.column(n).to_numpy(zero_copy_only=False) for n in ("hash", "known", "doc_id", "start"))
+                new = np.diff(full, prepend=~full[:1]) != 0
+                new[1:] |= known[1:] != known[:-1]
+                first = _firsts(new)
+                first_ids, first_starts = ids[first], starts[first]
+                if last == (known[0], full[0]):  # the earliest one came in a batch before
+                    first_ids[first == 0], first_starts[first == 0] = origin
+                last, origin = (known[-1], full[-1]), (first_ids[-1], first_starts[-1])
+                again = (ids != first_ids) | (starts != first_starts)  # a repeated row's window is no repeat of itself
                 yield batch.filter(pa.array(again | known)).select(["doc_id", "start"])
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

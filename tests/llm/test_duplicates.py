@@ -59,6 +59,14 @@ def test_repeated_passages_match_brute_force(spark):
         assert {k for a, b in got[i].factors for k in range(a, b)} == gone
 
 
+def test_repeated_rows_keep_their_text(spark):
+    text = " ".join(f"word{i}" for i in range(50))
+    docs = table(spark, [text, "before " + text])
+    for rows in (docs.union(docs), docs.union(docs).coalesce(1)):
+        got = sorted((r.doc_id, bytes(r.kept).decode()) for r in repeated_passages.cut_repeated_passages(rows).collect())
+        assert got == [(0, text), (0, text), (1, "before"), (1, "before")]
+
+
 def test_lines_that_nearly_repeat_go(spark):
     line = "The quick brown fox jumps over the lazy dog near the old river bank on day {} of the long warm summer"
     docs = table(spark, [line.format(1) + "\nshort line", line.format(2).upper(), None, "", "Something else is written in this line"])
