@@ -32,7 +32,6 @@ class WordStore(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.before: dict[str, bytes] = {}
 

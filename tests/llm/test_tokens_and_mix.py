@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from contrail.llm import mixing, rans, token_files
+from contrail.llm import mixing, rans, token_files, token_ids
 from tests.llm.sample import table, texts
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -40,6 +40,14 @@ def test_token_files_give_back_every_id(spark, scratch_dir, monkeypatch, block):
         start += len(ids) // 4
 
 
+def test_special_tokens_in_texts_are_single_ids():
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    made = ["one<|endoftext|>two", "a  <|endoftext|> b\n<|endoftext|>\n\nc", "<|endoftext|><|endoftext|>é", "end. \n<|endoftext|>"]
+    ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in made]
+    assert all(tokenizer.token_to_id("<|endoftext|>") in x for x in ids)
+    assert [np.frombuffer(x, "<u4").tolist() for x in token_ids.word_store(TOKENIZER).encode(made)] == ids
+
+
 def test_targets_stop_at_twice_the_size():
     targets = mixing.source_targets({"a": 100, "b": 1000, None: 50})
     assert targets == pytest.approx({"a": 200, "b": 1425, None: 100})
