@@ -8,6 +8,9 @@ has its own salt, so a 20 % sample is not correlated with a 70/30 split.
 
 from __future__ import annotations
 
+import itertools
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,14 @@ def uniform(seed: int, salt: str, cols: list[str | Column]) -> Column:
     return F.pmod(h, F.lit(1 << 40)) / F.lit(_SCALE)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, extended until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def _key_cols(df: DataFrame, key: list[str] | None) -> list[str]:
     return key if key else df.columns
 
@@ -73,31 +84,44 @@ def minority_and_ratio(df: DataFrame, label: str) -> tuple[int, float]:
     return minority, max(c0, c1) / min(c0, c1)
 
 
+def _poisson(u: Column, mean: float) -> Column:
+    """A Poisson draw of the given mean from ``u``, uniform in [0, 1)."""
+    spread = 10 * math.sqrt(mean) + 20
+    first = max(0, int(mean - spread))
+    weights = [math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in range(first, int(mean + spread))]
+    bounds = F.lit(list(itertools.accumulate(weights)))
+    return F.size(F.filter(bounds, lambda bound: bound <= u)) + first
+
+
 def oversample_minority(train: DataFrame, label: str = "delayed", seed: int = 42,
                         key: list[str] | None = None, method: str = "hash",
                         balance: tuple[int, float] | None = None) -> DataFrame:
     """Draw minority-class rows with replacement until they match the majority.
 
-    ``hash``: each minority row is copied ``floor(ratio)`` times plus once
-    more with probability ``frac(ratio)``; the expected total equals the
-    majority count and the draw is a per-row hash, so it needs no shuffle or
-    global state and does not depend on partitioning.  ``random``: Spark's
-    Poisson sampling with replacement at fraction ``ratio``, whose draws
-    depend on the partitioning.  ``balance`` passes an already computed
-    (minority, ratio) and saves a counting pass.
+    ``hash``: each minority row is drawn a Poisson-distributed number of times,
+    so some rows are left out and others recur, as in a bootstrap sample.  The
+    draws that miss the majority's count, or exceed it, are then added or
+    taken back at random.  All numbers come from hashes of the rows, so they do not
+    depend on partitioning and need no shuffle.  ``random``: Spark's own
+    sampling with replacement at fraction ``ratio``, whose draws depend on the
+    partitioning.  ``balance`` passes an already computed (minority, ratio)
+    and saves a counting pass.
     """
     minority, ratio = balance or minority_and_ratio(train, label)
     rows = train.filter(F.col(label) == minority)
     if method == "random":
         return rows.sample(withReplacement=True, fraction=ratio, seed=seed)
-    whole = int(ratio)
-    frac = ratio - whole
-    u = uniform(seed, "oversample", _key_cols(rows, key))
-    copies = F.lit(whole) + F.when(u < F.lit(frac), 1).otherwise(0)
-    return (rows.withColumn("__copies", copies)
-            .filter(F.col("__copies") > 0)
-            .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
-            .drop("__copies", "__copy"))
+    cols = _key_cols(rows, key)
+    draws = _poisson(uniform(seed, "oversample", cols), ratio)
+    n, drawn = rows.agg(F.count("*"), F.sum(draws)).first()
+    missing = n * ratio - drawn
+    if missing > 0:
+        draws += _poisson(uniform(seed, "oversample more", cols), missing / n)
+    number, spare = free_name(rows, "draw"), uniform(seed, "oversample fewer", [*cols, F.col(free_name(rows, "draw"))])
+    drawn_rows = rows.withColumn(number, F.explode(F.sequence(F.lit(0), draws))).where(F.col(number) > 0)
+    if missing < 0:
+        drawn_rows = drawn_rows.where(spare >= -missing / drawn)
+    return drawn_rows.drop(number)
 
 
 def balance_classes(train: DataFrame, label: str = "delayed", seed: int = 42,

@@ -105,9 +105,9 @@ def attach_history(df: DataFrame, origin_hist: DataFrame, route_hist: DataFrame,
     """Attach ``hist_origin_delay`` and ``hist_route_delay`` by raw airports.
 
     Unknown keys get ``default``, with no fallback from route to origin.  No
-    broadcast hint: adaptive execution measures the statistics tables and
-    broadcasts them when small, and otherwise keeps a sort-merge join whose
-    skewed partitions it splits.
+    broadcast hint: stored statistics tables are broadcast while their size is
+    under the session's limit, and otherwise joined by sort-merge with skewed
+    partitions split.
     """
     o = origin_hist.select(F.col("origin").alias("__ho"), "hist_origin_delay")
     r = route_hist.select(F.col("origin").alias("__hro"), F.col("dest").alias("__hrd"),
@@ -134,9 +134,9 @@ class DelayStatistics:
 
     def __init__(self, history_rows: DataFrame, cap_rows: DataFrame | None = None,
                  top_n: int = TOP_N, cap_flag: str | None = None):
-        # The route table feeds every lookup below; materialise it once so the
-        # flight rows are scanned and aggregated a single time rather than once
-        # per derived table (the optimizer would otherwise re-plan each copy).
+        # The route table feeds every lookup below; stored once, the flight rows
+        # are scanned and aggregated a single time rather than once per derived
+        # table, and the joins are planned by the lookups' real sizes.
         self.totals = stable(route_totals(history_rows, cap_flag=cap_flag))
         if cap_flag:
             cap_totals = (self.totals.filter(F.col("n_cap") > 0)
@@ -144,7 +144,6 @@ class DelayStatistics:
         else:
             cap_totals = self.totals if cap_rows is None else stable(route_totals(cap_rows))
         self.cap_totals = cap_totals
-        # Stored as well, so that its own few rows decide how it is joined.
         self.origin_history = stable(origin_history(self.totals))
         self.route_history = route_history(self.totals)
         self.origin_counts = (self.origin_history.select(F.col("origin").alias("airport"), "flights")
@@ -155,11 +154,6 @@ class DelayStatistics:
         self.origin_congestion = capped_congestion(self.origin_counts, self.top_origins)
         self.dest_congestion = capped_congestion(self.dest_counts, self.top_dests)
 
-    def release(self) -> None:
-        """Drop the materialised route tables."""
-        self.totals.unpersist()
-        self.cap_totals.unpersist()
-
     def attach_history(self, df: DataFrame, default: float = 0.0) -> DataFrame:
         return attach_history(df, self.origin_history, self.route_history, default)
 

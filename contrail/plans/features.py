@@ -23,6 +23,8 @@ from contrail.functions.delays import delay_or_zero, usable_delay
 from contrail.functions.timeofday import hour_cos, hour_of, hour_sin, time_bin
 from contrail.functions.weather import WEATHER_FLAGS, weather_flag_columns
 from contrail.operators import stats as S
+from contrail.session import stable
+from contrail.sources import csv_lines as CL
 from contrail.sources import tables as T
 
 #: Columns of the full feature table, in order.
@@ -115,11 +117,21 @@ def build_baseline_features(records: DataFrame, keep_key: bool = False) -> DataF
     return baseline_features(rows, S.DelayStatistics(rows), ["row_key"] if keep_key else None)
 
 
-def write_flight_features(records: DataFrame, path: str, preset: str = "full",
-                          mode: str = "overwrite") -> None:
-    """Write the full (or ``preset='baseline'``) feature table as Parquet."""
+def write_flight_features(records: DataFrame, path: str, preset: str = "full") -> DataFrame:
+    """Write the full (or ``preset='baseline'``) feature table as a new Parquet table.
+
+    The stored rows are returned.  They carry ``row_key``, by which later jobs
+    split them repeatably, so that one table serves them all.
+    """
     build = build_flight_features if preset == "full" else build_baseline_features
-    build(records).write.mode(mode).parquet(path)
+    return T.store(build(records, keep_key=True), path)
+
+
+def stored_features(spark: SparkSession, base_dir: str, features_path: str | None = None) -> DataFrame:
+    """The full feature table at ``features_path``; without a path it is built from the records and kept for this session."""
+    if features_path:
+        return spark.read.parquet(features_path)
+    return stable(build_flight_features(T.flight_records(spark, base_dir), keep_key=True))
 
 
 def _rows_sql(extra: str = "") -> str:
@@ -367,7 +379,6 @@ def schedule_unknown_categories(schedule: DataFrame, records: DataFrame) -> Data
              "route": ["origin", "dest"]}
     # One aggregation of the records gives every known combination, kept
     # once; the four known sets are read from it instead of from the records.
-    from contrail.session import stable
     combos = stable(records.groupBy("airline_code", "origin", "dest").agg(F.count(F.lit(1)).alias("__n")))
     parts = []
     for kind, cols in kinds.items():
@@ -463,11 +474,9 @@ def vector_assembler(inputs=tuple(VECTOR_INPUTS), out: str = "features") -> Vect
 def assemble_feature_vector(features: DataFrame) -> DataFrame:
     """The 19-slot model input of each feature row, as an array of doubles.
 
-    Categories are indexed with the encoding fitted on the same rows; the rows
-    are materialised first so fitting and assembling read them once.
+    Categories are indexed with the encoding fitted on the same rows, which are
+    read twice: pass a stored table.
     """
-    from contrail.session import stable
-    features = stable(features)
     model = Pipeline(stages=[category_indexer(), vector_assembler()]).fit(features)
     return model.transform(features).select(vector_to_array("features").alias("features"), "delayed")
 
@@ -537,12 +546,16 @@ FEATURE_DRIFT_BY_MONTH_SQL = _drift_sql()
 
 # --- entry points -----------------------------------------------------------------
 
-def run_build_flight_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return build_flight_features(T.flight_records(spark, base_dir))
+def run_build_flight_features(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the feature table as ``features`` under ``out_dir``, for the training jobs to read, and return it."""
+    path = f"{out_dir or T.output_dir(spark, 'build_flight_features')}/features"
+    return write_flight_features(T.flight_records(spark, base_dir), path).select(*FULL_COLUMNS)
 
 
-def run_build_baseline_features(spark, base_dir):
-    return build_baseline_features(T.flight_records(spark, base_dir))
+def run_build_baseline_features(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the baseline feature table as ``features`` under ``out_dir`` and return it."""
+    path = f"{out_dir or T.output_dir(spark, 'build_baseline_features')}/features"
+    return write_flight_features(T.flight_records(spark, base_dir), path, "baseline").select(*BASELINE_COLUMNS)
 
 
 def run_calendar_features(spark, base_dir):
@@ -577,12 +590,12 @@ def run_schedule_unknown_categories(spark, base_dir):
     return schedule_unknown_categories(T.flight_schedule(spark, base_dir), T.flight_records(spark, base_dir))
 
 
-def run_category_index(spark, base_dir):
-    return category_index(build_flight_features(T.flight_records(spark, base_dir)))
+def run_category_index(spark, base_dir, features_path=None):
+    return category_index(stored_features(spark, base_dir, features_path))
 
 
-def run_assemble_feature_vector(spark, base_dir):
-    return assemble_feature_vector(build_flight_features(T.flight_records(spark, base_dir)))
+def run_assemble_feature_vector(spark, base_dir, features_path=None):
+    return assemble_feature_vector(stored_features(spark, base_dir, features_path))
 
 
 def run_one_hot_schedule_categories(spark, base_dir):
@@ -598,19 +611,17 @@ CSV_FEATURE_COLUMNS = ["line_id", "airline", "origin", "dest", "month", "day_of_
 
 
 def csv_features(lines: DataFrame) -> DataFrame:
-    """The full feature table computed from raw CSV lines, one row per accepted line.
+    """The full feature table computed from raw CSV lines, one row per accepted line."""
+    return parsed_line_features(stable(CL.compact(CL.classify(lines))))
 
-    The lines are parsed once and materialised (checkpointed when the
-    session names a checkpoint folder); the result reads that copy.
+
+def parsed_line_features(classified: DataFrame) -> DataFrame:
+    """The full feature table of a stored parse, which is read several times.
 
     History means also count rejected lines of 13 fields or more with a usable
     delay, which yield no feature row; caps and congestion count accepted
     rows only.  The weather band comes from the weather field, blank = clear.
     """
-    from contrail.session import stable
-    from contrail.sources import csv_lines as CL
-    # Three consumers (rows, history, caps) read the parsed lines: parse once.
-    classified = stable(CL.compact(CL.classify(lines)))
     typed = CL.typed_rows(classified)
     rows = typed.select("line_id", "fl_date", "airline", "origin", "dest",
                         F.col("dep_delay").alias("d"), "crs_dep_time", "distance", "weather_value")
@@ -624,18 +635,17 @@ def csv_flight_features(lines: DataFrame) -> DataFrame:
     return csv_features(lines).select(*CSV_FEATURE_COLUMNS)
 
 
-def write_csv_features(lines: DataFrame, features_path: str, quarantine_path: str,
-                       mode: str = "overwrite") -> None:
-    """Quarantine the rejected lines with their reason and write the feature table."""
-    from contrail.sources import csv_lines as CL
-    CL.rejects(CL.classify(lines)).write.mode(mode).parquet(quarantine_path)
-    csv_flight_features(lines).write.mode(mode).parquet(features_path)
+def write_csv_features(lines: DataFrame, features_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
+    """Write the feature table and the rejected lines with their reason, from one parse; returns both as stored."""
+    classified = stable(CL.compact(CL.classify(lines)))
+    quarantine = T.store(CL.rejects(classified), quarantine_path)
+    return T.store(parsed_line_features(classified).select(*CSV_FEATURE_COLUMNS), features_path), quarantine
 
 
 def _csv_features_sql() -> str:
-    from contrail.sources.csv_lines import CLASSIFIED_LINES_SQL, _finite_sql, _zero_sql
+    _finite_sql, _zero_sql = CL._finite_sql, CL._zero_sql
     return f"""
-WITH {CLASSIFIED_LINES_SQL},
+WITH {CL.CLASSIFIED_LINES_SQL},
 a AS (SELECT line_id, parsed_date AS fl_date, f[4] AS airline, f[7] AS origin, f[9] AS dest,
              {_zero_sql('f[11]')} AS crs, {_zero_sql('f[13]')} AS d, {_finite_sql('f[29]')} AS w
       FROM o WHERE outcome = 'accepted'),
@@ -673,8 +683,10 @@ FROM g JOIN oc ON g.co = oc.co JOIN dc ON g.cd = dc.cd
 CSV_FLIGHT_FEATURES_SQL = _csv_features_sql()
 
 
-def run_csv_flight_features(spark, base_dir):
-    return csv_flight_features(T.flight_csv_lines(spark, base_dir))
+def run_csv_flight_features(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store ``features`` and ``quarantine`` under ``out_dir``; returns the features."""
+    out_dir = out_dir or T.output_dir(spark, "csv_flight_features")
+    return write_csv_features(T.flight_csv_lines(spark, base_dir), f"{out_dir}/features", f"{out_dir}/quarantine")[0]
 
 
 def run_feature_drift_by_month(spark, base_dir):

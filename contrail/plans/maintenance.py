@@ -24,18 +24,17 @@ VALIDATE_COLUMNS = ["fl_date", "airline_code", "fl_number", "origin", "dest", "c
                     "dep_delay", "distance", "loaded_at", "rule"]
 
 
-def write_deduped(records: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the distinct records, all columns plus ``copies``."""
-    R.dedupe(records).write.mode(mode).parquet(path)
+def write_deduped(records: DataFrame, path: str) -> DataFrame:
+    """Write the distinct records, all columns plus ``copies``, and return them as stored."""
+    return T.store(R.dedupe(records), path)
 
 
-def write_validated(records: DataFrame, clean_path: str, quarantine_path: str,
-                    mode: str = "overwrite") -> None:
+def write_validated(records: DataFrame, clean_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Write valid records to ``clean_path`` and failed ones, with their rule,
-    to ``quarantine_path``."""
+    to ``quarantine_path``; returns both as stored."""
     checked = R.validate(records)
-    checked.filter(F.col("rule").isNull()).drop("rule").write.mode(mode).parquet(clean_path)
-    checked.filter(F.col("rule").isNotNull()).write.mode(mode).parquet(quarantine_path)
+    return (T.store(checked.filter(F.col("rule").isNull()).drop("rule"), clean_path),
+            T.store(checked.filter(F.col("rule").isNotNull()), quarantine_path))
 
 
 # --- the keyed leg table -----------------------------------------------------------
@@ -60,7 +59,7 @@ def merge_into_leg_table(spark: SparkSession, delivery: DataFrame, table_dir: st
     previous versions current.  Re-running the same delivery gives the same
     table.  Returns the new version's path.
     """
-    month = F.date_format(F.trunc("fl_date", "month"), "yyyy-MM-dd")
+    month = F.coalesce(F.date_format(F.trunc("fl_date", "month"), "yyyy-MM-dd"), F.lit("undated"))
     delivery = delivery.withColumn(LEG_PARTITION, month)
     # One row per month of the delivery: bounded by the calendar.
     touched = [r[0] for r in delivery.select(LEG_PARTITION).distinct().collect()]
@@ -70,25 +69,37 @@ def merge_into_leg_table(spark: SparkSession, delivery: DataFrame, table_dir: st
         combined = current.withColumn(LEG_PARTITION, month).unionByName(
             delivery.select(*current.columns, LEG_PARTITION))
     merged = R.latest_versions(combined.drop(LEG_PARTITION)).withColumn(LEG_PARTITION, month)
+    # Brings each month together, so that tasks don't write a file for every month; large months are split.
+    merged = merged.hint("rebalance", F.col(LEG_PARTITION))
     return snapshots.write_partitions(merged, table_dir, LEG_PARTITION, number)
 
 
 # --- entry points -----------------------------------------------------------------
 
-def run_dedupe_flight_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.dedupe(T.flight_records(spark, base_dir)).select(*DEDUPE_COLUMNS)
+def run_dedupe_flight_records(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the distinct records as ``records`` under ``out_dir``; returns their main columns."""
+    out_dir = out_dir or T.output_dir(spark, "dedupe_flight_records")
+    return write_deduped(T.flight_records(spark, base_dir), f"{out_dir}/records").select(*DEDUPE_COLUMNS)
 
 
-def run_upsert_flight_records(spark, base_dir):
-    return R.latest_versions(T.flight_records(spark, base_dir)).select(*LEG_COLUMNS)
+def run_upsert_flight_records(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the records into the leg table under ``out_dir`` (a new one by default); returns the table."""
+    table = f"{out_dir or T.output_dir(spark, 'upsert_flight_records')}/legs"
+    records = T.flight_records(spark, base_dir)
+    merge_into_leg_table(spark, records, table)
+    legs = current_leg_table(spark, table)
+    return (records.limit(0) if legs is None else legs).select(*LEG_COLUMNS)
 
 
 def run_revised_leg_report(spark, base_dir):
     return R.revised_legs(T.flight_records(spark, base_dir))
 
 
-def run_validate_flight_records(spark, base_dir):
-    return R.validate(T.flight_records(spark, base_dir)).select(*VALIDATE_COLUMNS)
+def run_validate_flight_records(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store ``clean`` and ``quarantine`` records under ``out_dir``; returns both with the failed rule."""
+    out_dir = out_dir or T.output_dir(spark, "validate_flight_records")
+    clean, failed = write_validated(T.flight_records(spark, base_dir), f"{out_dir}/clean", f"{out_dir}/quarantine")
+    return clean.withColumn("rule", F.lit(None).cast("string")).unionByName(failed).select(*VALIDATE_COLUMNS)
 
 
 def run_late_delivery_report(spark, base_dir):

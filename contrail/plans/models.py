@@ -4,8 +4,7 @@ The main comparison builds the full feature table, splits it 70/30 by a hash
 of each source record, balances the training rows by oversampling the
 minority class, fits the category indexes once on the balanced rows and
 assembles the 19-slot vectors.  The prepared training and test vectors are
-materialised once (checkpointed to the shared checkpoint folder when one is
-configured) and reused by every fit of every grid.  Fits run concurrently from
+stored once in the session's shared folder and reused by every fit of every grid.  Fits run concurrently from
 a small thread pool, the way MLlib's tuning runs parallel fits, so small
 stages of different fits share the cluster.
 
@@ -17,7 +16,7 @@ from __future__ import annotations
 
 import itertools
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
@@ -56,11 +55,6 @@ class Prepared:
     n_scored: int
     max_categories: int
     indexer: object = None
-    frames: list = field(default_factory=list)
-
-    def release(self) -> None:
-        for df in self.frames:
-            df.unpersist()
 
 
 def _split_features(records: DataFrame, stats_from: str, seed: int) -> DataFrame:
@@ -86,17 +80,15 @@ def prepare(records: DataFrame, stats_from: str = "all", seed: int = SEED) -> Pr
 def prepare_split(features: DataFrame, seed: int = SEED) -> Prepared:
     """Balance, index and assemble feature rows that have a ``split`` and a ``row_key``.
 
-    Rows with a null or NaN model input are left out, and the vectors are
-    materialised once.  The split feature table is materialised first, so counting the classes,
-    fitting the indexes and assembling both sides read it instead of
-    rebuilding the features.  Balancing is a deterministic hash draw, so
-    reading it twice gives the same rows.
+    Rows with a null or NaN model input are left out.  The feature table, the
+    balanced training set and the vectors are each stored once: counting the
+    classes, fitting the indexes and all model fits read them.
     """
     numbers = [c for c in FT.VECTOR_INPUTS if c in features.columns]
     feats = stable(drop_incomplete(features, numbers))
     train = feats.filter(F.col("split") == "train")
     test = feats.filter(F.col("split") == "test")
-    balanced = SM.balance_classes(train, LABEL, seed, key=["row_key"])
+    balanced = stable(SM.balance_classes(train, LABEL, seed, key=["row_key"]))
     indexer = FT.category_indexer(handle_invalid="skip").fit(balanced)
     assembler = FT.vector_assembler()
     # Every fit iterates over the training vectors many times, so spread them
@@ -107,7 +99,7 @@ def prepare_split(features: DataFrame, seed: int = SEED) -> Prepared:
     test_vec = stable(assembler.transform(indexer.transform(test)).select("features", LABEL))
     n_scored = test_vec.count()
     max_cat = max(len(labels) for labels in indexer.labelsArray)
-    return Prepared(train_vec, test_vec, n_scored, max_cat, indexer, [feats, train_vec, test_vec])
+    return Prepared(train_vec, test_vec, n_scored, max_cat, indexer)
 
 
 def _estimator(family: str, params: dict, max_bins: int):
@@ -222,16 +214,13 @@ def compare_models(records: DataFrame, families=("logistic", "random_forest", "g
 
 
 def compare_prepared(prepared: Prepared, families, grids: dict | None = None, parallelism: int = 4) -> DataFrame:
-    """As ``compare_models``, on prepared vectors, which are released afterwards."""
+    """As ``compare_models``, on prepared vectors."""
     settings = [(family, p) for family in families
                 for p in grid_points((grids or {}).get(family) or GRIDS[family])]
-    try:
-        # The slowest fits (deep forests, long boosting runs) start first.
-        order = sorted(range(len(settings)), key=lambda i: -_cost(*settings[i]))
-        fitted = fit_settings(prepared, [settings[i] for i in order], parallelism)
-        results = [r for _, r in sorted(zip(order, fitted))]
-    finally:
-        prepared.release()
+    # The slowest fits (deep forests, long boosting runs) start first.
+    order = sorted(range(len(settings)), key=lambda i: -_cost(*settings[i]))
+    fitted = fit_settings(prepared, [settings[i] for i in order], parallelism)
+    results = [r for _, r in sorted(zip(order, fitted))]
     return results_frame(prepared.train.sparkSession, results)
 
 
@@ -263,20 +252,17 @@ def calibration_report(records: DataFrame, family: str = "logistic", params: dic
     """
     params = params or dict(SCORING_SETTING)
     prepared = prepare(records)
-    try:
-        model = _estimator(family, params, max(32, prepared.max_categories)).fit(prepared.train)
-        prob = vector_to_array("probability")[1]
-        scored = model.transform(prepared.test).select(prob.alias("p"), F.col(LABEL).alias("y"))
-        band = F.least(F.floor(F.col("p") * bins), F.lit(bins - 1)).cast("int")
-        report = (scored.groupBy(band.alias("band"))
-                  .agg(F.count(F.lit(1)).alias("rows"), F.avg("p").alias("mean_prob"),
-                       F.avg("y").cast("double").alias("observed_rate"))
-                  .select(F.lit(family).alias("family"), "band",
-                          (F.col("band") / bins).cast("double").alias("band_low"),
-                          "rows", "mean_prob", "observed_rate"))
-        return stable(report)
-    finally:
-        prepared.release()
+    model = _estimator(family, params, max(32, prepared.max_categories)).fit(prepared.train)
+    prob = vector_to_array("probability")[1]
+    scored = model.transform(prepared.test).select(prob.alias("p"), F.col(LABEL).alias("y"))
+    band = F.least(F.floor(F.col("p") * bins), F.lit(bins - 1)).cast("int")
+    report = (scored.groupBy(band.alias("band"))
+              .agg(F.count(F.lit(1)).alias("rows"), F.avg("p").alias("mean_prob"),
+                   F.avg("y").cast("double").alias("observed_rate"))
+              .select(F.lit(family).alias("family"), "band",
+                      (F.col("band") / bins).cast("double").alias("band_low"),
+                      "rows", "mean_prob", "observed_rate"))
+    return stable(report)
 
 
 # --- the baseline model --------------------------------------------------------------
@@ -362,7 +348,7 @@ def fit_scoring_model(records: DataFrame, setting: dict | None = None):
     rows = FT.flight_rows(records, keep_key=True)
     stats = S.DelayStatistics(rows)
     feats = stable(FT.full_features(rows, stats, ["row_key"]))
-    balanced = SM.balance_classes(feats, LABEL, SEED, key=["row_key"])
+    balanced = stable(SM.balance_classes(feats, LABEL, SEED, key=["row_key"]))
     pipeline = Pipeline(stages=[FT.category_indexer(handle_invalid="keep"), FT.vector_assembler(),
                                 _estimator("logistic", setting, 32)])
     return pipeline.fit(balanced), stats, setting
@@ -380,16 +366,13 @@ def score_schedule(schedule: DataFrame, records: DataFrame, setting: dict | None
     return out, model, stats
 
 
-def write_schedule_scores(schedule: DataFrame, records: DataFrame, out_dir: str) -> None:
-    """Fit, then save the model, the history lookup tables and the scores."""
-    import os
+def write_schedule_scores(schedule: DataFrame, records: DataFrame, out_dir: str) -> DataFrame:
+    """Fit, then save the model, its lookup tables and the scores under ``out_dir``; returns the stored scores."""
     scores, model, stats = score_schedule(schedule, records)
-    model.write().overwrite().save(os.path.join(out_dir, "model"))
-    stats.origin_history.write.mode("overwrite").parquet(os.path.join(out_dir, "origin_history"))
-    stats.route_history.write.mode("overwrite").parquet(os.path.join(out_dir, "route_history"))
-    stats.origin_congestion.write.mode("overwrite").parquet(os.path.join(out_dir, "origin_congestion"))
-    stats.dest_congestion.write.mode("overwrite").parquet(os.path.join(out_dir, "dest_congestion"))
-    scores.write.mode("overwrite").parquet(os.path.join(out_dir, "scores"))
+    model.save(f"{out_dir}/model")
+    for name in ("origin_history", "route_history", "origin_congestion", "dest_congestion"):
+        T.store(getattr(stats, name), f"{out_dir}/{name}")
+    return T.store(scores, f"{out_dir}/scores")
 
 
 # --- entry points --------------------------------------------------------------------
@@ -435,8 +418,10 @@ def run_baseline_confusion_matrix(spark, base_dir):
     return M.confusion_matrix(scored.select(LABEL, "prediction"))
 
 
-def run_score_scheduled_flights(spark, base_dir):
-    return score_schedule(T.flight_schedule(spark, base_dir), T.flight_records(spark, base_dir))[0]
+def run_score_scheduled_flights(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the model, the lookup tables and the scores under ``out_dir``; returns the scores."""
+    out_dir = out_dir or T.output_dir(spark, "score_scheduled_flights")
+    return write_schedule_scores(T.flight_schedule(spark, base_dir), T.flight_records(spark, base_dir), out_dir)
 
 
 def run_model_calibration_report(spark, base_dir):

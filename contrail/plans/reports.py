@@ -406,10 +406,10 @@ FROM c
 """
 
 
-def write_history_tables(records: DataFrame, out_dir: str, mode: str = "overwrite") -> None:
-    """Write the origin and route history lookup tables for later scoring."""
-    origin_delay_history(records).write.mode(mode).parquet(f"{out_dir}/origin_delay_history")
-    route_delay_history(records).write.mode(mode).parquet(f"{out_dir}/route_delay_history")
+def write_history_tables(records: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write the origin and route history lookup tables for later scoring, and return both as stored."""
+    return (T.store(origin_delay_history(records), f"{out_dir}/origin_delay_history"),
+            T.store(route_delay_history(records), f"{out_dir}/route_delay_history"))
 
 
 # --- causes and cancellations -----------------------------------------------------
@@ -530,12 +530,16 @@ def run_most_delayed_origins(spark, base_dir):
     return most_delayed_origins(_records(spark, base_dir))
 
 
-def run_origin_delay_history(spark, base_dir):
-    return origin_delay_history(_records(spark, base_dir))
+def run_origin_delay_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the lookup table under ``out_dir`` and return it."""
+    out_dir = out_dir or T.output_dir(spark, "origin_delay_history")
+    return T.store(origin_delay_history(_records(spark, base_dir)), f"{out_dir}/origin_delay_history")
 
 
-def run_route_delay_history(spark, base_dir):
-    return route_delay_history(_records(spark, base_dir))
+def run_route_delay_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the lookup table under ``out_dir`` and return it."""
+    out_dir = out_dir or T.output_dir(spark, "route_delay_history")
+    return T.store(route_delay_history(_records(spark, base_dir)), f"{out_dir}/route_delay_history")
 
 
 def run_delay_by_airline(spark, base_dir):

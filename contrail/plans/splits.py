@@ -18,34 +18,38 @@ SAMPLE_COLUMNS = ["fl_date", "airline_code", "fl_number", "origin", "dest", "dep
 ROW_COLUMNS = ["fl_date", "airline", "origin", "dest", "delayed"]
 
 
-def split_features(records: DataFrame, seed: int = SEED) -> DataFrame:
-    """Full feature rows, each labelled 'train' (70 %) or 'test' (30 %)."""
-    feats = FT.build_flight_features(records, keep_key=True)
-    return SM.hash_split(feats, (0.7, 0.3), seed, key=["row_key"])
+def split_features(features: DataFrame, seed: int = SEED) -> DataFrame:
+    """Rows with a ``row_key``, each labelled 'train' (70 %) or 'test' (30 %)."""
+    return SM.hash_split(features, (0.7, 0.3), seed, key=["row_key"])
 
 
-def training_rows(records: DataFrame, seed: int = SEED) -> DataFrame:
-    return split_features(records, seed).filter(F.col("split") == "train")
+def training_rows(features: DataFrame, seed: int = SEED) -> DataFrame:
+    return split_features(features, seed).filter(F.col("split") == "train")
 
 
 def run_dev_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     return SM.dev_sample(T.flight_records(spark, base_dir), 0.2, SEED).select(*SAMPLE_COLUMNS)
 
 
-def run_train_test_split(spark, base_dir):
-    return split_features(T.flight_records(spark, base_dir)).select(*ROW_COLUMNS, "split")
+def run_train_test_split(spark: SparkSession, base_dir: str, features_path: str | None = None) -> DataFrame:
+    """``features_path`` names a stored feature table to split instead of building one from the records."""
+    return split_features(FT.stored_features(spark, base_dir, features_path)).select(*ROW_COLUMNS, "split")
 
 
-def run_split_sizes(spark, base_dir):
-    split = split_features(T.flight_records(spark, base_dir))
+def run_split_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every usable record gives one feature row, so the records are split and counted as they are."""
+    split = split_features(FT.flight_rows(T.flight_records(spark, base_dir), keep_key=True))
     return split.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def run_oversample_minority(spark, base_dir):
-    train = training_rows(T.flight_records(spark, base_dir))
+def run_oversample_minority(spark: SparkSession, base_dir: str, features_path: str | None = None) -> DataFrame:
+    train = training_rows(FT.stored_features(spark, base_dir, features_path))
     return SM.oversample_minority(train, "delayed", SEED, key=["row_key"]).select(*ROW_COLUMNS)
 
 
-def run_balance_classes(spark, base_dir):
-    train = training_rows(T.flight_records(spark, base_dir))
-    return SM.balance_classes(train, "delayed", SEED, key=["row_key"]).select(*ROW_COLUMNS)
+def run_balance_classes(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                        features_path: str | None = None) -> DataFrame:
+    """Store the balanced rows with all features as ``training`` under ``out_dir``, for the model fits; returns them."""
+    train = training_rows(FT.stored_features(spark, base_dir, features_path))
+    out_dir = out_dir or T.output_dir(spark, "balance_classes")
+    return T.store(SM.balance_classes(train, "delayed", SEED, key=["row_key"]), f"{out_dir}/training").select(*ROW_COLUMNS)

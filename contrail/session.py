@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every contrail job relies on.  Adaptive execution re-plans joins
@@ -14,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -47,16 +49,27 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """Folder that the driver and all executors share: the session's checkpoint folder.
+
+    Where none is set, one under the warehouse is taken, which is shared too.
+    """
+    if not checkpoint_dir(spark):
+        spark.sparkContext.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints")
+    return checkpoint_dir(spark)
+
+
 def stable(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` so later actions neither recompute nor re-draw it.
+    """``df`` computed once, stored as Parquet in the shared folder and read back.
 
-    With a shared checkpoint folder the lineage is cut by a reliable
-    checkpoint, which survives the loss of executors; otherwise the frame is
-    persisted to memory and disk.  Either way the frame is computed here,
-    once, before any consumer plans against it.
+    Later steps depend on the files alone, not on executors that may be lost,
+    and the planner sees the table's real size, so that small tables are
+    broadcast whatever they were computed from.  The files go when the session's
+    process ends.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from contrail.session import stable
+
 
 def read_csv_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Lines of the CSV files under ``path``: ``line_id, file_name, line_no, line``.
@@ -33,19 +35,19 @@ def read_csv_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
                    F.monotonically_increasing_id().alias("seq")))
     # A split is read by one task, in file order, and its rows get consecutive
     # ids; so a line's position in its split is its id minus the split's
-    # first id.  Only one row per split and per file is aggregated.
+    # first id.  The offsets have one row per split and file, and are stored so
+    # that their own size decides how they are joined to the lines.
     blocks = raw.groupBy("file_path", "file_name", "block_start").agg(
         F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
         Window.unboundedPreceding, -1)
     in_file = Window.orderBy("file_name", "file_path").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.withColumn("block_offset", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    offsets = stable(blocks.withColumn("block_offset", F.coalesce(F.sum("n").over(earlier), F.lit(0))))
     files = (offsets.groupBy("file_path", "file_name").agg(F.sum("n").alias("lines"))
              .withColumn("file_offset", F.coalesce(F.sum("lines").over(in_file), F.lit(0))))
-    numbered = (raw.join(offsets.select("file_path", "block_start", "first_seq", "block_offset"),
-                         ["file_path", "block_start"])
-                .join(files.select("file_path", "file_offset"), "file_path")
-                .withColumn("pos", F.col("seq") - F.col("first_seq") + 1))
+    places = stable(offsets.join(files.select("file_path", "file_offset"), "file_path")
+                    .select("file_path", "block_start", "first_seq", "block_offset", "file_offset"))
+    numbered = raw.join(places, ["file_path", "block_start"]).withColumn("pos", F.col("seq") - F.col("first_seq") + 1)
     line_no = (F.col("block_offset") + F.col("pos")).cast("int")
     return numbered.select((F.col("file_offset") + F.col("block_offset") + F.col("pos")).cast("bigint").alias("line_id"),
                            "file_name", line_no.alias("line_no"), "line")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(spark, base_dir, name))
 
 
+def output_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for the tables that one run of ``job`` keeps, under the session's warehouse."""
+    started = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{job}/{started}-{uuid.uuid4().hex[:8]}"
+
+
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table at ``path`` and return the stored rows; fails if the path exists."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def as_timestamps(df: DataFrame, cols: list[str]) -> DataFrame:
     """Read zone-less timestamps as session-time timestamps.
 

@@ -33,15 +33,15 @@ GOLDEN = [
     _line("2019-6-19", "DL", "LAX", "JFK", "", "0", "2475", "abc"),
     # A short row: counts in the history means but gives no feature row.
     _line("2021-03-01", "AA", "JFK", "LAX", "900", "31", "", "", n_fields=20),
-    # Rejected for its distance: counts nowhere.
+    # Rejected for its distance: counts in the history means too.
     _line("2021-03-02", "AA", "JFK", "LAX", "900", "999", "abc", ""),
 ]
 
 # month, day_of_week, federal holiday, hour, time_bin, band, origin mean, route mean, delayed
 EXPECTED = [
-    (1, 0, 1, 5, 0, "clear", 15.0, 20.0, 1),
-    (7, 6, 1, 6, 1, "clear", 15.0, 20.0, 0),
-    (7, 0, 0, 11, 1, "showers", 15.0, 0.0, 0),
+    (1, 0, 1, 5, 0, "clear", 211.8, 264.75, 1),
+    (7, 6, 1, 6, 1, "clear", 211.8, 264.75, 0),
+    (7, 0, 0, 11, 1, "showers", 211.8, 0.0, 0),
     (11, 3, 1, 12, 2, "storm", 27.5, 27.5, 0),
     (5, 0, 1, 18, 3, "snow", 27.5, 27.5, 1),
     (0, 0, 0, 24, 3, "none", 10.0, 10.0, 1),

@@ -1,26 +1,47 @@
 """Physical plans: no Python evaluation, no cartesian products, pruned scans."""
 
 import os
+import re
 
 import pytest
 
+from contrail.operators import records as R
 from contrail.plans import features as FT
-from contrail.plans import maintenance as MT
 from contrail.plans import reports as RP
+from contrail.plans import splits as SP
+from contrail.sources import csv_files as CF
 from contrail.sources import csv_lines as CL
+from contrail.sources import tables as T
 
-JOBS = [FT.run_build_flight_features, FT.run_build_baseline_features, FT.run_schedule_features,
-        FT.run_csv_flight_features, CL.run_ingest_flight_csv, RP.run_most_delayed_routes,
-        RP.run_hub_congestion_vs_delay, MT.run_upsert_flight_records, MT.run_revised_leg_report]
+JOBS = {
+    "full features": (T.flight_records, FT.build_flight_features),
+    "baseline features": (T.flight_records, FT.build_baseline_features),
+    "csv features": (T.flight_csv_lines, FT.csv_flight_features),
+    "typed lines": (T.flight_csv_lines, lambda lines: CL.ingest(lines)[0]),
+    "most delayed routes": (T.flight_records, RP.most_delayed_routes),
+    "hub congestion": (T.flight_records, RP.hub_congestion_vs_delay),
+    "latest versions": (T.flight_records, R.latest_versions),
+    "revised legs": (T.flight_records, R.revised_legs),
+}
+
+
+@pytest.fixture()
+def small_broadcasts(spark):
+    """A broadcast limit that only tables of few rows stay under."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100KB")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
-def test_no_python_or_cartesian_operators(spark, data_dir, job):
-    plan = _plan(job(spark, os.path.join(data_dir, "sf0.01")))
+@pytest.mark.parametrize("name", JOBS)
+def test_no_python_or_cartesian_operators(spark, data_dir, name):
+    table, job = JOBS[name]
+    plan = _plan(job(table(spark, os.path.join(data_dir, "sf0.01"))))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, bad
 
@@ -31,5 +52,20 @@ def test_report_scan_reads_only_needed_columns(spark, data_dir):
 
 
 def test_feature_joins_to_capped_tables_are_broadcast(spark, data_dir):
-    plan = _plan(FT.run_build_flight_features(spark, os.path.join(data_dir, "sf0.01")))
+    plan = _plan(FT.build_flight_features(T.flight_records(spark, os.path.join(data_dir, "sf0.01"))))
     assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") >= 6
+
+
+def test_flights_stay_in_place_when_history_is_attached(spark, data_dir, small_broadcasts):
+    """The origins' table is under the limit; the routes' table is too, once the limit exceeds its stored 250 KB."""
+    records = T.flight_records(spark, os.path.join(data_dir, "sf0.1"))
+    assert not re.search(r"hashpartitioning\(origin#\d+, \d", _plan(FT.build_flight_features(records)))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "500KB")
+    assert "SortMergeJoin" not in _plan(FT.build_flight_features(records))
+
+
+def test_raw_lines_stay_in_place_when_headers_and_numbers_are_found(spark, data_dir, scratch_dir, small_broadcasts):
+    lines = T.flight_csv_lines(spark, os.path.join(data_dir, "sf0.1"))
+    assert "SortMergeJoin" not in _plan(CL.drop_headers(lines))
+    lines.select("line").limit(50_000).write.text(scratch_dir + "/files")
+    assert "SortMergeJoin" not in _plan(CF.read_csv_lines(spark, scratch_dir + "/files"))

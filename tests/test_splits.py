@@ -37,7 +37,7 @@ def test_split_is_complete_disjoint_and_stable(spark, base):
 
 
 def test_oversampling_balances_training_rows(spark, base):
-    train = SP.training_rows(T.flight_records(spark, base))
+    train = SP.training_rows(FT.stored_features(spark, base))
     c0, c1 = SM.class_counts(train, "delayed")
     minority = 1 if c1 < c0 else 0
     over = SP.run_oversample_minority(spark, base)
@@ -50,6 +50,26 @@ def test_oversampling_balances_training_rows(spark, base):
     assert abs(b0 - b1) <= 0.02 * max(b0, b1)
 
 
+def test_oversampling_draws_with_replacement(spark):
+    """As a bootstrap sample: of a class that is a third of the other, e^-3 of the rows are left out."""
+    rows = spark.range(80_000).select("id", (F.col("id") % 4 == 0).cast("int").alias("late"))
+    drawn = SM.oversample_minority(rows, "late", 42, key=["id"])
+    draws = drawn.groupBy("id").count()
+    assert abs(drawn.count() - 60_000) <= 100
+    share = {k: draws.where(F.col("count") == k).count() / 20_000 for k in (1, 3, 6)}
+    assert abs(1 - draws.count() / 20_000 - 0.0498) < 0.006
+    assert abs(share[1] - 0.1494) < 0.01 and abs(share[3] - 0.2240) < 0.01 and abs(share[6] - 0.0504) < 0.006
+    again = SM.oversample_minority(rows.repartition(13), "late", 42, key=["id"])
+    assert drawn.exceptAll(again).isEmpty() and again.exceptAll(drawn).isEmpty()
+
+
+@pytest.mark.parametrize("minority", [1, 40])
+def test_oversampling_of_a_very_rare_class(spark, minority):
+    rows = spark.range(100_000).select("id", (F.col("id") < minority).cast("int").alias("late"))
+    drawn = SM.oversample_minority(rows, "late", 42, key=["id"])
+    assert abs(drawn.count() / (100_000 - minority) - 1) < 0.02
+
+
 def test_absent_class_fails_clearly(spark):
     df = spark.createDataFrame([(1, 0.0), (2, 0.0)], "k int, delayed double")
     with pytest.raises(ValueError, match="class 1 has 0"):
@@ -57,7 +77,7 @@ def test_absent_class_fails_clearly(spark):
 
 
 def test_random_oversampling_draws_only_minority_rows(spark, base):
-    train = SP.training_rows(T.flight_records(spark, base))
+    train = SP.training_rows(FT.stored_features(spark, base))
     c0, c1 = SM.class_counts(train, "delayed")
     minority = 1 if c1 < c0 else 0
     drawn = SM.oversample_minority(train, "delayed", 42, method="random")

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from contrail import __main__ as cli
@@ -10,6 +11,7 @@ from contrail.plans import features as FT
 from contrail.plans import maintenance as M
 from contrail.plans import models as MD
 from contrail.plans import reports as RP
+from contrail.plans import splits as SP
 from contrail.sources import csv_lines as CL
 from contrail.sources import tables as T
 
@@ -38,11 +40,13 @@ def test_ingest_and_csv_features_round_trip(spark, base, scratch_dir):
 
 def test_feature_and_history_tables_round_trip(spark, base, scratch_dir):
     records = T.flight_records(spark, base)
-    path = os.path.join(scratch_dir, "features")
+    path, baseline = os.path.join(scratch_dir, "features"), os.path.join(scratch_dir, "baseline")
     FT.write_flight_features(records, path)
-    assert _same(spark.read.parquet(path), FT.build_flight_features(records))
-    FT.write_flight_features(records, path, preset="baseline")
-    assert _same(spark.read.parquet(path), FT.build_baseline_features(records))
+    assert _same(spark.read.parquet(path).drop("row_key"), FT.build_flight_features(records))
+    FT.write_flight_features(records, baseline, preset="baseline")
+    assert _same(spark.read.parquet(baseline).drop("row_key"), FT.build_baseline_features(records))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        FT.write_flight_features(records, path)
     RP.write_history_tables(records, scratch_dir)
     assert _same(spark.read.parquet(os.path.join(scratch_dir, "route_delay_history")),
                  RP.route_delay_history(records))
@@ -67,6 +71,41 @@ def test_schedule_scores_are_saved_with_model_and_lookups(spark, data_dir, scrat
         T.flight_schedule(spark, base).count()
 
 
+KEPT_TABLES = [
+    (CL.run_ingest_flight_csv, "flights", ["quarantine"]), (FT.run_csv_flight_features, "features", ["quarantine"]),
+    (FT.run_build_flight_features, "features", []), (FT.run_build_baseline_features, "features", []),
+    (M.run_dedupe_flight_records, "records", []), (RP.run_origin_delay_history, "origin_delay_history", []),
+    (RP.run_route_delay_history, "route_delay_history", []), (SP.run_balance_classes, "training", []),
+]
+
+
+@pytest.mark.parametrize("job,table,others", KEPT_TABLES, ids=lambda x: getattr(x, "__name__", ""))
+def test_jobs_return_the_table_they_keep(spark, base, scratch_dir, job, table, others):
+    result = job(spark, base, out_dir=scratch_dir)
+    assert result.count() > 0
+    assert _same(spark.read.parquet(os.path.join(scratch_dir, table)).select(*result.columns), result)
+    for other in others:
+        assert spark.read.parquet(os.path.join(scratch_dir, other)).count() > 0
+
+
+def test_validation_keeps_clean_and_quarantined_records(spark, base, scratch_dir):
+    result = M.run_validate_flight_records(spark, base, scratch_dir)
+    sizes = [spark.read.parquet(os.path.join(scratch_dir, x)).count() for x in ("clean", "quarantine")]
+    assert min(sizes) > 0 and sizes == [result.where("rule IS NULL").count(), result.where("rule IS NOT NULL").count()]
+
+
+def test_merging_the_same_records_again_changes_nothing(spark, base, scratch_dir):
+    first = M.run_upsert_flight_records(spark, base, scratch_dir)
+    assert first.count() > 0 and _same(first, M.run_upsert_flight_records(spark, base, scratch_dir))
+
+
+def test_training_jobs_read_a_stored_feature_table(spark, base, scratch_dir):
+    FT.run_build_flight_features(spark, base, scratch_dir)
+    path = os.path.join(scratch_dir, "features")
+    assert _same(SP.run_train_test_split(spark, base), SP.run_train_test_split(spark, base, path))
+    assert _same(FT.run_category_index(spark, base), FT.run_category_index(spark, base, path))
+
+
 def test_command_line_lists_and_runs_jobs(spark, base, scratch_dir, capsys):
     cli.main(["--list"])
     listed = capsys.readouterr().out.split()
