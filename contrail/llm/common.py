@@ -21,7 +21,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 STORED_WORDS = 500_000
 
 #: Lower-cases A-Z and blanks every ASCII character that is neither letter nor digit.
-_LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
+LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def id_and_bytes(docs: DataFrame) -> DataFrame:
 
 def plain_words(data: bytes | None) -> list[bytes]:
     """Lower-case words of letters and digits; other scripts' characters all count as letters."""
-    return data.translate(_LETTERS).split() if data else []
+    return data.translate(LETTERS).split() if data else []
 
 
 class WordHashes(dict):
