@@ -124,12 +124,13 @@ def run_embedding_whitening(spark: SparkSession, base_dir: str) -> DataFrame:
     if not len(fitted.eigenvalues):
         return vectors.limit(0).selectExpr("vec_id", "0 AS component", "0L AS n", "0L AS deviation", "0D AS whitened",
                                            "0D AS explained", "0D AS identity_error")
-    whitened = saved(whiten(vectors, "steps", fitted))
-    count, sums = sums_of(whitened, "whitened")
-    error = covariance(whitened, "whitened", np.array(sums) / count, count) - np.eye(len(sums))
+    count = fitted.count
     distance = F.aggregate(F.zip_with("steps", F.lit(fitted.sums), lambda x, s: (x * count - s) * (x * count - s)),
                            F.lit(0).cast("long"), lambda total, x: total + x)
+    whitened = saved(whiten(vectors.withColumn("deviation", distance), "steps", fitted).drop("steps"))
+    _, sums = sums_of(whitened, "whitened")
+    error = covariance(whitened, "whitened", np.array(sums) / count, count) - np.eye(len(sums))
     shares = F.lit((fitted.eigenvalues / fitted.variance).tolist())
-    return (whitened.select("vec_id", distance.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return (whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
             .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(count).cast("long").alias("n"), "deviation", "whitened",
                     F.get(shares, F.col("at")).alias("explained"), F.lit(float(np.abs(error).max())).alias("identity_error")))
