@@ -29,9 +29,9 @@ NGRAM_WORDS = 5
 #: Least similarity, in percent.
 SIMILARITY = 80
 #: Counters of n-gram frequency, shared by all n-grams whose hashes begin alike.
-COUNTERS, COUNTER_PARTS = 1 << 22, 64
+COUNTERS, COUNTER_PARTS = 1 << 23, 64
 #: Documents of each meeting with which all others are compared at first.
-LEADERS = 16
+LEADERS = 3
 #: Longs of parity bits kept for each set.
 PARITY_LONGS = 8
 #: Sets that a task remembers, so as to pass each on once.
@@ -95,26 +95,28 @@ def measured_sets(docs: DataFrame) -> DataFrame:
         measure, "doc_id long, node long, n long, parity array<long>, part int, counts binary")
 
 
-def frequency_levels(counts: DataFrame) -> np.ndarray:
-    """For every counter how far it exceeds the mean: 0, or a power of two of standard deviations."""
+def frequency_levels(counts: DataFrame, mean: float) -> np.ndarray:
+    """For every counter how far it is from the ``mean``, in steps that widen with the distance; low ones are rare."""
+
+    def leveled(part: int, total: np.ndarray) -> pa.RecordBatch:
+        away = (total - mean) / (1 + np.sqrt(mean))
+        levels = np.clip(np.rint(32 + 8 * np.sign(away) * np.log2(1 + np.abs(away))), 0, 255).astype(np.uint8)
+        return pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "levels": [levels.tobytes()]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, total = None, np.zeros(COUNTERS // COUNTER_PARTS, np.int64)
         for batch in batches:
             for number, packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if part not in (None, number):
-                    yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": [total.tobytes()]})
+                    yield leveled(part, total)
                     total[:] = 0
                 part = number
                 total += np.frombuffer(zstandard.decompress(packed), np.uint32)
         if part is not None:
-            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": [total.tobytes()]})
+            yield leveled(part, total)
 
-    sums = counts.repartition(COUNTER_PARTS, "part").sortWithinPartitions("part").mapInArrow(add, "part int, counts binary")
-    total = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(r.counts, np.int64) for r in sums.orderBy("part").collect())])
-    mean = total.mean() if len(total) else 0.0
-    excess = (total - mean) / (4 * np.sqrt(mean) + 1)
-    return np.clip(np.frexp(np.maximum(excess, 0.5))[1], 0, 15).astype(np.uint8)
+    rows = counts.repartition(COUNTER_PARTS, "part").sortWithinPartitions("part").mapInArrow(add, "part int, levels binary")
+    return np.concatenate([np.zeros(0, np.uint8), *(np.frombuffer(r.levels, np.uint8) for r in rows.orderBy("part").collect())])
 
 
 def first_ngrams(docs: DataFrame, levels: np.ndarray) -> DataFrame:
@@ -133,7 +135,7 @@ def first_ngrams(docs: DataFrame, levels: np.ndarray) -> DataFrame:
                 node = set_number(hashes)
                 if len(hashes) and node not in passed:
                     passed.add(node)
-                    ordered = np.sort((levels[hashes >> shift].astype(np.uint64) << np.uint64(60)) | (hashes >> np.uint64(4)))
+                    ordered = np.sort((levels[hashes >> shift].astype(np.uint64) << np.uint64(56)) | (hashes >> np.uint64(8)))
                     found.append((node, len(hashes), ordered[:len(hashes) + 1 - -(-SIMILARITY * len(hashes) // 100)]))
             if len(passed) > REMEMBERED:
                 passed.clear()
@@ -147,30 +149,39 @@ def first_ngrams(docs: DataFrame, levels: np.ndarray) -> DataFrame:
     return id_and_bytes(docs).mapInArrow(choose, "ngram long, node long, n int, place int")
 
 
-def _meetings(firsts: DataFrame, sets: DataFrame) -> DataFrame:
-    """The rows of n-grams that several sets have, with the set's ``rank`` among them and its ``parity``."""
+def _meetings(firsts: DataFrame) -> DataFrame:
+    """The rows of n-grams that several sets have, with the set's ``rank`` among them."""
     same = Window.partitionBy("ngram")
     before = F.lag("node").over(same.orderBy("node"))
-    shared = (firsts.withColumns({"least": F.min("node").over(same), "most": F.max("node").over(same), "before": before,
-                                  "rank": F.dense_rank().over(same.orderBy("node"))})
-              .where("least < most AND NOT node <=> before").select("ngram", "node", "n", "place", "rank"))
-    parity = sets.where("node IS NOT NULL").groupBy("node").agg(F.first("parity").alias("parity"))
-    return saved(saved(shared).join(parity, "node"))
-
-
-def _may_be_similar(a: str, b: str) -> Column:
-    """Whether sizes, places and parities of the shared n-gram's rows leave the similarity possible."""
-    n, m, i, j = (F.col(f"{x}.{c}") for c in ("n", "place") for x in (a, b))
-    both = (n + m).cast("long")
-    needed = F.ceil(SIMILARITY * both / (100 + SIMILARITY))
+    return saved(firsts.withColumns({"least": F.min("node").over(same), "most": F.max("node").over(same), "before": before,
+                                     "rank": F.dense_rank().over(same.orderBy("node"))})
+                 .where("least < most AND NOT node <=> before").select("ngram", "node", "n", "place", "rank"))
+
+
+def _needed(n: Column, m: Column) -> Column:
+    """N-grams that similar sets of sizes ``n`` and ``m`` have in common at least."""
+    return F.ceil(SIMILARITY * (n + m).cast("long") / (100 + SIMILARITY))
+
+
+def _differ_little(a: str, b: str) -> Column:
+    """Whether the parities that differ, a lower bound on the n-grams that only one set has, leave the similarity possible."""
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    apart = sum(F.bit_count(F.get(f"{a}.parity", F.lit(k)).bitwiseXOR(F.get(f"{b}.parity", F.lit(k)))) for k in range(PARITY_LONGS))
+    return apart <= n + m - 2 * _needed(n, m)
+
+
+def _pairs(x: DataFrame, y: DataFrame, condition: str | Column) -> DataFrame:
+    """Pairs (a, b) that share an n-gram, and whose sizes and places of it leave the similarity possible."""
+    n, m, i, j = (F.col(c) for c in ("x.n", "y.n", "x.place", "y.place"))
     shared = F.least(i, j) + F.least(n - i, m - j)  # n-grams before it, and from it on
-    differing = sum(F.bit_count(F.get(f"{a}.parity", F.lit(k)).bitwiseXOR(F.get(f"{b}.parity", F.lit(k)))) for k in range(PARITY_LONGS))
-    return (100 * F.least(n, m) >= SIMILARITY * F.greatest(n, m)) & (shared >= needed) & (differing <= both - 2 * needed)
+    return x.alias("x").join(y.alias("y"), "ngram").where(condition).where(
+        (100 * F.least(n, m) >= SIMILARITY * F.greatest(n, m)) & (shared >= _needed(n, m))).select(
+        F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) of sets that share enough n-grams, each compared once."""
-    pairs = saved(pairs.distinct())
+    pairs = saved(pairs)
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     chosen = saved(sets.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("chosen")))
 
@@ -201,22 +212,23 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFra
 
 def link_sets(docs: DataFrame, sets: DataFrame, levels: np.ndarray) -> DataFrame:
     """Links (a, b) that connect all sets of sufficient similarity."""
-    met = _meetings(first_ngrams(docs, levels), sets)
-    pairs = met.alias("x").join(met.where(F.col("rank") <= LEADERS).alias("y"), "ngram").where(
-        (F.col("x.rank") > F.col("y.rank")) & _may_be_similar("x", "y"))
-    links = similar_pairs(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), sets, docs)
+    met = _meetings(first_ngrams(docs, levels))
+    marks = sets.where("node IS NOT NULL").groupBy("node").agg(F.first("n").alias("n"), F.first("parity").alias("parity"))
+    pairs = _pairs(met, met.where(F.col("rank") <= LEADERS), "x.rank > y.rank")
+    pairs = (pairs.join(marks.alias("x"), F.col("a") == F.col("x.node")).join(marks.alias("y"), F.col("b") == F.col("y.node"))
+             .where(_differ_little("x", "y")).select("a", "b"))
+    links = similar_pairs(pairs, sets, docs)
     late = met.where(F.col("rank") > LEADERS)
     if late.isEmpty():
         return links
     # Sets that no leader has seen together: only those outside their meeting's main group can add a connection.
-    groups = connected_components(links)
-    late = saved(late.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    sizes = late.groupBy("ngram", "component").count().groupBy("ngram").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-    late = late.join(sizes, "ngram")
-    pairs = late.where("component <> main").alias("x").join(late.alias("y"), "ngram").where(
-        (F.col("x.component") != F.col("y.component")) & ((F.col("y.component") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
-        & _may_be_similar("x", "y"))
-    return links.union(similar_pairs(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), sets, docs))
+    late = late.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    late = saved(late.join(marks.select("node", "parity"), "node"))
+    main = late.groupBy("ngram", "component").count().groupBy("ngram").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
+    late = late.join(main.where("groups > 1"), "ngram")
+    apart = F.expr("x.component <> y.component AND (y.component = y.main OR x.node < y.node)") & _differ_little("x", "y")
+    return links.union(similar_pairs(_pairs(late.where("component <> main"), late, apart), sets, docs))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -230,7 +242,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """
     measured = saved(measured_sets(docs))
     sets = measured.where("part IS NULL").select("doc_id", "node", "n", "parity")
-    levels = frequency_levels(measured.where("part IS NOT NULL").select("part", "counts"))
+    total = sets.agg(F.sum("n")).first()[0] or 0
+    levels = frequency_levels(measured.where("part IS NOT NULL").select("part", "counts"), total / COUNTERS)
     links = link_sets(docs, sets, levels)
     nodes = sets.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first"))
     nodes = saved(nodes.join(connected_components(links), "node", "left").select("node", "first", F.coalesce("component", "node").alias("component")))
