@@ -102,7 +102,7 @@ def prepare_split(features: DataFrame, seed: int = SEED) -> Prepared:
     return Prepared(train_vec, test_vec, n_scored, max_cat, indexer)
 
 
-def _estimator(family: str, params: dict, max_bins: int):
+def estimator(family: str, params: dict, max_bins: int = 32):
     if family == "logistic":
         return LogisticRegression(featuresCol="features", labelCol=LABEL, maxIter=100,
                                   regParam=params["reg_param"],
@@ -145,7 +145,7 @@ def fit_settings(prepared: Prepared, settings: list[tuple[str, dict]], paralleli
 
     def run(setting):
         family, params = setting
-        model = _estimator(family, params, max_bins).fit(prepared.train)
+        model = estimator(family, params, max_bins).fit(prepared.train)
         return {"family": family, **params, **evaluate(model, prepared.test),
                 "n_scored": prepared.n_scored}
 
@@ -157,7 +157,7 @@ def feature_importance(records: DataFrame, num_trees: int = 100, max_depth: int
     """The model inputs by their share in what a random forest's splits gain; ties by slot."""
     prepared = prepare(records)
     checkpoint_dir(records.sparkSession)
-    forest = _estimator("random_forest", {"num_trees": num_trees, "max_depth": max_depth}, max(32, prepared.max_categories))
+    forest = estimator("random_forest", {"num_trees": num_trees, "max_depth": max_depth}, max(32, prepared.max_categories))
     shares = forest.fit(prepared.train).featureImportances.toArray()
     order = sorted(range(len(shares)), key=lambda i: (-shares[i], i))
     rows = [(i, name, float(shares[i]), order.index(i) + 1) for i, name in enumerate(FT.VECTOR_INPUTS)]
@@ -252,7 +252,7 @@ def calibration_report(records: DataFrame, family: str = "logistic", params: dic
     """
     params = params or dict(SCORING_SETTING)
     prepared = prepare(records)
-    model = _estimator(family, params, max(32, prepared.max_categories)).fit(prepared.train)
+    model = estimator(family, params, max(32, prepared.max_categories)).fit(prepared.train)
     prob = vector_to_array("probability")[1]
     scored = model.transform(prepared.test).select(prob.alias("p"), F.col(LABEL).alias("y"))
     band = F.least(F.floor(F.col("p") * bins), F.lit(bins - 1)).cast("int")
@@ -350,7 +350,7 @@ def fit_scoring_model(records: DataFrame, setting: dict | None = None):
     feats = stable(FT.full_features(rows, stats, ["row_key"]))
     balanced = stable(SM.balance_classes(feats, LABEL, SEED, key=["row_key"]))
     pipeline = Pipeline(stages=[FT.category_indexer(handle_invalid="keep"), FT.vector_assembler(),
-                                _estimator("logistic", setting, 32)])
+                                estimator("logistic", setting, 32)])
     return pipeline.fit(balanced), stats, setting
 
 
