@@ -25,13 +25,15 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 
-#: Words that make a string nearby suspicious, and how far back they are looked for, in characters.
+#: Words that make a string nearby suspicious, and how far from them it may stand on either side, in characters.
 _SENSITIVE = re.compile(r"auth|bearer|credential|passw|passphrase|private|secret|signature|token|api.?key", re.ASCII | re.IGNORECASE)
 CONTEXT = 80
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
-_REST = re.compile(r"[A-Za-z0-9+/_=-]*")
-#: Compressed bytes per character from which a string counts as random; names made of known words cost less.
-MIN_NOVELTY = 0.8
+#: Strings without a break; shorter ones cannot be told from words by their compressed size.
+_STRING = re.compile(r"""[^\s"'`<>(){}\[\],;:=]{12,}=*""")
+#: Dates, addresses and amounts, which have two letters at most.
+_NUMBER = re.compile(r"(?:[\W\d_]*+[A-Za-z]?+){2}[\W\d_]*+")
+#: Compressed bytes per byte from which a string counts as random; names and words, also unknown ones, cost less.
+MIN_NOVELTY = 0.7
 #: Identifiers and values that code is full of, which must not look new.
 IDENTIFIERS = (
     "0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ access_token refresh_token client_id client_secret "
@@ -49,12 +51,30 @@ IDENTIFIERS = (
     "update upload url user valid value vendor view width window worker ")
 
 
-def novelty(text: str, start: int, stop: int, compress=zstandard.ZstdCompressor(
-        level=3, dict_data=zstandard.ZstdCompressionDict(IDENTIFIERS.encode()), write_content_size=False)) -> float:
-    """Bytes that the string adds to its compressed surroundings, per character."""
-    around = (text[max(0, start - 4 * CONTEXT):start] + text[stop:stop + 4 * CONTEXT]).encode(errors="replace")
-    added = len(compress.compress(around + text[start:stop].encode(errors="replace"))) - len(compress.compress(around))
-    return added / (stop - start)
+def novelty(text: str, start: int, stop: int, compress=zstandard.ZstdCompressor(level=3, write_content_size=False)) -> float:
+    """Bytes that the string adds to its compressed surroundings, per byte.
+
+    The identifiers are compressed along, so that common letters are cheap next to the
+    others even where a text is short.  Names in capitals are measured in lower case.
+    """
+    around = (IDENTIFIERS + text[max(0, start - 4 * CONTEXT):start] + " " + text[stop:stop + 4 * CONTEXT]).encode(errors="replace")
+    string = text[start:stop]
+    string = (string.lower() if string.isupper() else string).encode(errors="replace")
+    return (len(compress.compress(around + string)) - len(compress.compress(around))) / len(string)
+
+
+def random_strings(text: str, words: list[re.Match]) -> Iterator[tuple[int, int]]:
+    """(start, end) of every string near one of the sensitive ``words`` that compresses badly, whole and in order."""
+    near = 0
+    for m in _STRING.finditer(text) if words else ():
+        start, stop = m.span()
+        while near < len(words) and words[near].end() + CONTEXT < start:
+            near += 1
+        if near == len(words):
+            return
+        if words[near].start() - CONTEXT <= stop and m.group().isascii() and not _NUMBER.fullmatch(m.group()):
+            if novelty(text, start, stop) >= MIN_NOVELTY:
+                yield start, stop
 
 
 def secrets_in(text: str) -> list[tuple[int, int, int]]:
@@ -67,18 +87,20 @@ def secrets_in(text: str) -> list[tuple[int, int, int]]:
         known += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 8]
     known.sort()
     starts, ends = [k[0] for k in known], list(accumulate((k[2] for k in known), max))
-    novel, stop = [], 0
-    for word in words:
-        for m in _CANDIDATE.finditer(text, max(word.end(), stop), min(len(text), word.end() + CONTEXT)):
-            stop = _REST.match(text, m.end()).end()  # the context may have cut the string
-            before = bisect_left(starts, stop)
-            if (not before or ends[before - 1] <= m.start()) and novelty(text, m.start(), stop) >= MIN_NOVELTY:
-                novel.append((m.start(), 3, stop))
+    novel = []
+    for start, stop in random_strings(text, words):
+        before = bisect_left(starts, stop)
+        if not before or ends[before - 1] <= start:  # no pattern has found it
+            novel.append((start, 3, stop))
     return sorted(known + novel)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``secrets`` (kind, start, end in characters) of every row; none in null and empty texts."""
+    """``doc_id`` and ``secrets`` (kind, start, end in characters) of every row.
+
+    Null and empty texts have none.  Repeated rows stay repeated, and each has its secrets.  Texts
+    are scanned whole and one at a time, whatever their length; equal secrets are all listed.
+    """
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
