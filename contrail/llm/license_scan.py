@@ -3,8 +3,9 @@
 Every run of three words of a text is joined to the same runs in the notices.
 Matches of an unchanged copy lie on one diagonal (place in the text less place
 in the notice); words put in or left out move the rest to a neighbouring one.
-Diagonals close to each other are merged, and a span counts if enough of the
-notice's runs were found in about its length.
+Diagonals close to each other are merged, and a span counts if most of its own
+length was found in the notice, so that single paragraphs of a license count too.
+Licenses borrow from each other: of spans that overlap, the one with the most matches stays.
 """
 
 from __future__ import annotations
@@ -15,25 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.common import documents
+from contrail.llm.license_texts import NOTICES
 
 #: Phrases that name a license by themselves: the words before "license", and the label.
 PHRASES = {"mit": "mit", "apache": "apache", "general public": "gpl"}
-#: Openings of the public notices, by label.
-NOTICES = [
-    ("apache", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-               "compliance with the License. You may obtain a copy of the License at"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-            "that the following conditions are met"),
-    ("cc", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-            "Public License as published by the Free Software Foundation"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-]
+#: Words in a run, the distance of diagonals that belong together, and the share of a span's runs that must match.
 RUN, NEAR, MIN_SHARE = 3, 3, 0.7
+#: Matching runs from which a part of a notice counts; of shorter notices, MIN_SHARE must match.
+MIN_RUNS = 15
 
 _SPLIT = r"[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 
@@ -57,9 +47,10 @@ def notice_runs(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFram
 
 
 def find_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None) -> DataFrame:
-    """``doc_id``, ``label``, ``start`` (in words) and ``share`` of each notice found.
+    """``doc_id``, ``label``, ``start`` (in words) and ``share`` of each notice or part of one that is found.
 
-    The notices are a short list given by the caller, so their runs are broadcast.
+    The notices are a short list given by the caller, so their runs are broadcast.  Null and
+    empty texts have none, very long ones are searched whole, and repeated rows count as one text.
     """
     runs = F.broadcast(notice_runs(docs.sparkSession, notices or NOTICES))
     split = docs.select("doc_id", _words().alias("words"))
@@ -72,14 +63,22 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None)
               .withColumn("group", F.sum("apart").over(order))
               .groupBy("doc_id", "notice", "label", "n_runs", "group")
               .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("votes").alias("votes")))
-    share = F.least(F.lit(1.0), F.col("votes") / F.col("n_runs"))
-    return (merged.withColumn("share", share)
-            .where((F.col("share") >= MIN_SHARE) & (F.col("stop") - F.col("start") < F.col("n_runs") + 2 * NEAR))
-            .select("doc_id", "label", "start", "share"))
+    length = F.col("stop") - F.col("start") + 1
+    spans = merged.withColumn("share", F.least(F.lit(1.0), F.col("votes") / length)).where(
+        (F.col("share") >= MIN_SHARE) & (F.col("votes") >= F.least(F.lit(MIN_RUNS), MIN_SHARE * F.col("n_runs"))))
+    by_start = Window.partitionBy("doc_id").orderBy("start", "stop", "notice")
+    reached = F.max("stop").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    places = spans.withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")).withColumn(
+        "place", F.sum("new").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+    best = F.max_by(F.struct("label", "start", "share"), F.struct("votes", "share", -F.col("notice")))
+    return places.groupBy("doc_id", "place").agg(best.alias("best")).select("doc_id", "best.*")
 
 
 def find_phrases(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_words`` and ``places`` (start in words, label) of whole phrases in every row."""
+    """``doc_id``, ``n_words`` and ``places`` (start in words, label) of whole phrases in every row.
+
+    Null and empty texts have no words; repeated rows stay repeated.
+    """
     ends = F.expr("""if(contains(lower(text), 'license'),
                         filter(transform(words, (w, i) -> if(w = 'license', i, -1)), i -> i > 0), array())""")
     cases = " ".join(
