@@ -122,6 +122,7 @@ def frequency_levels(counts: DataFrame, mean: float) -> np.ndarray:
 def first_ngrams(docs: DataFrame, levels: np.ndarray) -> DataFrame:
     """``ngram``, ``node``, ``n`` and ``place``: the n-grams of which similar sets share one, rare ones first.
 
+    ``previous`` is 32 bits of the n-gram at the place before, null at the first place.
     A set may come more than once if several tasks have a copy of it.
     """
 
@@ -143,10 +144,11 @@ def first_ngrams(docs: DataFrame, levels: np.ndarray) -> DataFrame:
             ngrams = np.concatenate([np.zeros(0, np.uint64), *(x for _, _, x in found)]).view(np.int64)
             node, n = (np.repeat(np.array([f[i] for f in found], np.int64), sizes) for i in (0, 1))
             place = np.concatenate([np.zeros(0, np.int64), *map(np.arange, sizes)])
-            yield pa.RecordBatch.from_arrays([pa.array(ngrams), pa.array(node), pa.array(n.astype(np.int32)), pa.array(place.astype(np.int32))],
-                                             ["ngram", "node", "n", "place"])
+            previous = pa.array(np.roll(ngrams, 1).astype(np.int32), mask=place == 0)
+            yield pa.RecordBatch.from_arrays([pa.array(ngrams), pa.array(node), pa.array(n.astype(np.int32)), pa.array(place.astype(np.int32)), previous],
+                                             ["ngram", "node", "n", "place", "previous"])
 
-    return id_and_bytes(docs).mapInArrow(choose, "ngram long, node long, n int, place int")
+    return id_and_bytes(docs).mapInArrow(choose, "ngram long, node long, n int, place int, previous int")
 
 
 def _meetings(firsts: DataFrame) -> DataFrame:
@@ -155,7 +157,7 @@ def _meetings(firsts: DataFrame) -> DataFrame:
     before = F.lag("node").over(same.orderBy("node"))
     return saved(firsts.withColumns({"least": F.min("node").over(same), "most": F.max("node").over(same), "before": before,
                                      "rank": F.dense_rank().over(same.orderBy("node"))})
-                 .where("least < most AND NOT node <=> before").select("ngram", "node", "n", "place", "rank"))
+                 .where("least < most AND NOT node <=> before").select("ngram", "node", "n", "place", "previous", "rank"))
 
 
 def _needed(n: Column, m: Column) -> Column:
@@ -171,11 +173,16 @@ def _differ_little(a: str, b: str) -> Column:
 
 
 def _pairs(x: DataFrame, y: DataFrame, condition: str | Column) -> DataFrame:
-    """Pairs (a, b) that share an n-gram, and whose sizes and places of it leave the similarity possible."""
+    """Pairs (a, b) that share an n-gram, and whose sizes and places of it leave the similarity possible.
+
+    A pair is looked for at the first n-gram that it shares: those before it are not common,
+    and meetings right after another common n-gram are left out.
+    """
     n, m, i, j = (F.col(c) for c in ("x.n", "y.n", "x.place", "y.place"))
-    shared = F.least(i, j) + F.least(n - i, m - j)  # n-grams before it, and from it on
+    shared = F.least(n - i, m - j)  # n-grams from it on
+    first = (i == 0) | (j == 0) | (F.col("x.previous") != F.col("y.previous"))
     return x.alias("x").join(y.alias("y"), "ngram").where(condition).where(
-        (100 * F.least(n, m) >= SIMILARITY * F.greatest(n, m)) & (shared >= _needed(n, m))).select(
+        first & (100 * F.least(n, m) >= SIMILARITY * F.greatest(n, m)) & (shared >= _needed(n, m))).select(
         F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
 
