@@ -68,13 +68,13 @@ def shared_folder(spark: SparkSession) -> str:
     return checkpoint_dir(spark)
 
 
-def saved(df: DataFrame) -> DataFrame:
+def saved(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """``df`` written as a compressed table into the shared folder, and read back.
 
     Later steps then depend on the files alone, not on executors that may be lost.
     """
     path = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
