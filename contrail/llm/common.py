@@ -68,7 +68,7 @@ def shared_folder(spark: SparkSession) -> str:
     return checkpoint_dir(spark)
 
 
-def saved(df: DataFrame, compression: str = "snappy") -> DataFrame:
+def saved(df: DataFrame, compression: str | None = None) -> DataFrame:
     """``df`` written as a compressed table into the shared folder, and read back.
 
     Later steps then depend on the files alone, not on executors that may be lost.
