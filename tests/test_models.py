@@ -45,6 +45,13 @@ def test_train_only_history_keeps_test_delays_out(spark, records):
     assert after.select(*cols).exceptAll(before.select(*cols)).count() == 0
 
 
+def test_forest_is_the_same_whether_nodes_are_kept(spark, records):
+    train = MD.prepare(records).train
+    forest = MD.estimator("random_forest", {"num_trees": 3, "max_depth": 6}, 400)
+    assert forest.getCacheNodeIds()
+    assert forest.fit(train).toDebugString.split("\n")[1:] == forest.setCacheNodeIds(False).fit(train).toDebugString.split("\n")[1:]
+
+
 # Grid results built here are made up for the test.
 def test_results_rank_by_auc(spark):
     rows = [{"family": "gbt", "max_iter": 50, "max_depth": 3, "auc": 0.7},
