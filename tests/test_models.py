@@ -45,6 +45,16 @@ def test_train_only_history_keeps_test_delays_out(spark, records):
     assert after.select(*cols).exceptAll(before.select(*cols)).count() == 0
 
 
+def test_boosting_runs_of_one_depth_share_their_trees(spark, records, monkeypatch):
+    """Each setting gets the metrics of a fit of its own, from one fit per depth."""
+    prepared = MD.prepare(records)
+    alone = [MD.fit_settings(prepared, [("gbt", {"max_iter": n, "max_depth": 2})])[0] for n in (2, 5)]
+    fits, estimator = [], MD.estimator
+    monkeypatch.setattr(MD, "estimator", lambda *args: fits.append(args) or estimator(*args))
+    assert MD.fit_grid(prepared, "gbt", {"max_iter": [2, 5], "max_depth": [2]}) == alone
+    assert len(fits) == 1
+
+
 def test_forest_is_the_same_whether_nodes_are_kept(spark, records):
     train = MD.prepare(records).train
     forest = MD.estimator("random_forest", {"num_trees": 3, "max_depth": 6}, 400)
