@@ -1,4 +1,5 @@
 import os
+import time
 
 import pytest
 from pyspark.ml.functions import vector_to_array
@@ -131,3 +132,21 @@ def test_calibration_bands_cover_the_holdout(spark, records):
         assert 0 <= r["band"] <= 9
         assert r["band_low"] <= r["mean_prob"] <= r["band_low"] + 0.1 + 1e-12
         assert 0.0 <= r["observed_rate"] <= 1.0
+
+
+def test_large_tables_are_fitted_one_setting_at_a_time(spark, records, monkeypatch):
+    """Every fit keeps a copy of the training rows, so large tables have only one."""
+    prepared, open_fits, most = MD.prepare(records), [], []
+
+    class Fit:
+        def fit(self, train):
+            open_fits.append(self)
+            time.sleep(0.2)
+            most.append(len(open_fits))
+            open_fits.remove(self)
+
+    monkeypatch.setattr(MD, "estimator", lambda *args: Fit())
+    monkeypatch.setattr(MD, "evaluate", lambda model, test: {})
+    monkeypatch.setattr(MD, "SHARED_ROWS", prepared.n_train - 1)
+    assert len(MD.fit_grid(prepared, "logistic")) == 4
+    assert most == [1, 1, 1, 1]
