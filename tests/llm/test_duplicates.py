@@ -127,6 +127,17 @@ def test_lines_are_grouped_like_all_pairs(spark):
     assert found == groups(marked, similar)
 
 
+def test_late_pairs_have_similar_lengths(spark, monkeypatch):
+    """Lines of very different lengths that share a run of words are never paired in a block's second comparison."""
+    lines = [" ".join(["one two three four", *VOCABULARY[i:i + n]]) for n in (6, 9, 20, 30) for i in range(0, 40, 8)]
+    marked, asked, similar = fuzzy_lines.marked_lines(table(spark, lines)), [], fuzzy_lines._similar
+    monkeypatch.setattr(fuzzy_lines, "_similar", lambda pairs, lines: asked.append(pairs.collect()) or similar(pairs, lines))
+    fuzzy_lines.link_lines(marked, max_bits=64)
+    length = {r.line_hash: len(r.words) for r in marked.collect()}
+    assert asked[1]
+    assert all(5 * min(length[a], length[b]) >= 4 * max(length[a], length[b]) for a, b in asked[1])
+
+
 @pytest.mark.parametrize("run", [lambda d: simhash_dedup.near_duplicates(d), lambda d: fuzzy_lines.repeated_lines(d),
                                  lambda d: repeated_passages.cut_repeated_passages(d)])
 def test_empty_tables(spark, run):
