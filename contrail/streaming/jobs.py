@@ -134,8 +134,8 @@ def daily_origin_stream(spark: SparkSession, landing: str, schema, out_dir: str,
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.filter(usable_delay("dep_delay"))
-                .withColumn("d", delay_or_zero("dep_delay"))
-                .withColumn("deadline", F.date_add("fl_date", close_after_days).cast("timestamp_ntz"))
+                .select("origin", "fl_date", "loaded_at", delay_or_zero("dep_delay").alias("d"),
+                        F.date_add("fl_date", close_after_days).cast("timestamp_ntz").alias("deadline"))
                 .persist())
         on_time = rows.filter(F.col("loaded_at").cast("timestamp_ntz") < F.col("deadline"))
         (on_time.groupBy("origin", "fl_date")
