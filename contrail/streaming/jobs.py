@@ -67,7 +67,7 @@ def ingest_csv_stream(spark: SparkSession, landing: str, out_dir: str, checkpoin
     the same batch as its lines.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = CL.classify(batch).persist()
+        classified = CL.compact(CL.classify(batch)).persist()
         CL.typed_rows(classified).write.mode("overwrite").parquet(_batch_path(f"{out_dir}/flights", batch_id))
         CL.rejects(classified).write.mode("overwrite").parquet(_batch_path(f"{out_dir}/quarantine", batch_id))
         classified.unpersist()
