@@ -56,6 +56,19 @@ def test_boosting_runs_of_one_depth_share_their_trees(spark, records, monkeypatc
     assert len(fits) == 1
 
 
+def test_forests_of_one_size_share_their_levels(spark, records, monkeypatch):
+    """Each setting gets the trees and metrics of a fit of its own, from one fit per number of trees."""
+    prepared = MD.prepare(records)
+    shallow, deep = (MD.estimator("random_forest", {"num_trees": 8, "max_depth": n}, 400).fit(prepared.train) for n in (4, 8))
+    assert MD.first_levels(deep, 4).toDebugString.split("\n")[1:] == shallow.toDebugString.split("\n")[1:]
+    alone = [MD.evaluate(model, prepared.test) for model in (shallow, deep)]
+    fits, estimator = [], MD.estimator
+    monkeypatch.setattr(MD, "estimator", lambda *args: fits.append(args) or estimator(args[0], args[1], 400))
+    shared = MD.fit_grid(prepared, "random_forest", {"num_trees": [8], "max_depth": [4, 8]})
+    assert [{k: r[k] for k in one} for r, one in zip(shared, alone)] == alone
+    assert len(fits) == 1
+
+
 def test_forest_is_the_same_whether_nodes_are_kept(spark, records):
     train = MD.prepare(records).train
     forest = MD.estimator("random_forest", {"num_trees": 3, "max_depth": 6}, 400)
