@@ -3,14 +3,14 @@
 Flight records arrive in deliveries.  A delivery may repeat rows exactly, and
 a leg (date, carrier, flight number, airports, scheduled departure) may be
 delivered again later with changed values.  These operators reduce the
-deliveries per leg with partial aggregates (``max`` of a struct, ``min_by`` /
-``max_by``), so a leg delivered many times is combined map-side and no group
-is ever gathered whole into one task.
+deliveries per leg with partial aggregates (``min_by`` / ``max_by``) or keep each
+task's newest version only, so a leg delivered many times is combined map-side
+and no group is ever gathered whole into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.sources.tables import LEG_KEY
@@ -44,11 +44,10 @@ def latest_versions(records: DataFrame, key: list[str] | None = None,
     table, which makes the merge idempotent and order-free.
     """
     key = key or LEG_KEY
-    rest = [c for c in records.columns if c not in key]
-    packed = F.struct(F.col(order).alias("__o"), delay_rank(delay).alias("__d"),
-                      *[F.col(c) for c in rest])
-    best = records.groupBy(*key).agg(F.max(packed).alias("__best"))
-    return best.select(*key, *[F.col(f"__best.{c}").alias(c) for c in rest]).select(*records.columns)
+    rest = [F.desc(c) for c in records.columns if c not in key]
+    newest = Window.partitionBy(*key).orderBy(F.desc(order), delay_rank(delay).desc(), *rest)
+    # Spark keeps each leg's first row only before the shuffle too.
+    return records.withColumn("__version", F.row_number().over(newest)).where("__version = 1").drop("__version")
 
 
 def revised_legs(records: DataFrame, key: list[str] | None = None) -> DataFrame:

@@ -59,16 +59,12 @@ def merge_into_leg_table(spark: SparkSession, delivery: DataFrame, table_dir: st
     previous versions current.  Re-running the same delivery gives the same
     table.  Returns the new version's path.
     """
-    month = F.coalesce(F.date_format(F.trunc("fl_date", "month"), "yyyy-MM-dd"), F.lit("undated"))
-    delivery = delivery.withColumn(LEG_PARTITION, month)
-    # One row per month of the delivery: bounded by the calendar.
-    touched = [r[0] for r in delivery.select(LEG_PARTITION).distinct().collect()]
+    month = F.coalesce(F.trunc("fl_date", "month").cast("string"), F.lit("undated"))
+    # One row per month of the delivery: bounded by the calendar.  Days are told apart first, as naming the month of every row is slow.
+    touched = [r[0] for r in delivery.select("fl_date").distinct().select(month).distinct().collect()]
     current = snapshots.read_partitions(spark, table_dir, LEG_PARTITION, touched)
-    combined = delivery
-    if current is not None:
-        combined = current.withColumn(LEG_PARTITION, month).unionByName(
-            delivery.select(*current.columns, LEG_PARTITION))
-    merged = R.latest_versions(combined.drop(LEG_PARTITION)).withColumn(LEG_PARTITION, month)
+    combined = delivery if current is None else current.unionByName(delivery.select(*current.columns))
+    merged = R.latest_versions(combined).withColumn(LEG_PARTITION, month)
     # Brings each month together, so that tasks don't write a file for every month; large months are split.
     merged = merged.hint("rebalance", F.col(LEG_PARTITION))
     return snapshots.write_partitions(merged, table_dir, LEG_PARTITION, number)

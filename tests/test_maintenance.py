@@ -57,6 +57,17 @@ def test_leg_table_merge_is_idempotent_and_order_free(spark, scratch_dir):
     assert got == [("AA", 9.0), ("BB", 3.0)]
 
 
+def test_copies_of_a_leg_are_combined_before_the_shuffle(spark):
+    rows = spark.range(0, 10000, 1, 4).selectExpr(
+        "date'2021-01-01' AS fl_date", "'AA' AS airline_code", "CAST(id % 2 AS int) AS fl_number", "'JFK' AS origin", "'LAX' AS dest", "900 AS crs_dep_time",
+        "CAST(id AS double) AS dep_delay", "timestamp_ntz'2021-02-01 00:00:00' AS loaded_at")
+    latest = R.latest_versions(rows)
+    assert sorted(r["dep_delay"] for r in latest.collect()) == [9998.0, 9999.0]
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
+    assert "Partial" in plan[plan.index("Exchange"):]
+
+
 def test_validate_first_failure_wins(spark):
     schema = ("fl_date date, airline_code string, fl_number int, origin string, dest string, "
               "crs_dep_time int, dep_delay double, distance double, cancelled double")
