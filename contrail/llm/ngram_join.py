@@ -54,7 +54,8 @@ def ngram_hashes(text: bytes | None, words: WordHashes, n: int = NGRAM_WORDS) ->
     total = np.full(count, width, np.uint64)
     for i in range(width):
         total = _mixed(total * MULTIPLIER + codes[i:i + count])
-    return np.unique(total)
+    total.sort()  # several times faster than np.unique on these
+    return total[np.append(True, total[1:] != total[:-1])]
 
 
 def set_number(hashes: np.ndarray) -> int:
@@ -77,7 +78,7 @@ def measured_sets(docs: DataFrame) -> DataFrame:
             sets = [ngram_hashes(text.as_py(), words) for text in batch.column("text")]
             parity = []
             for hashes in sets:
-                np.add.at(counters, hashes >> shift, 1)
+                np.add.at(counters, (hashes >> shift).view(np.int64), np.uint32(1))  # other types take ten times as long
                 odd = np.bincount((hashes % np.uint64(64 * PARITY_LONGS)).astype(np.int64), minlength=64 * PARITY_LONGS) & 1
                 parity.append(np.packbits(odd.astype(bool)).view(np.int64))
             rows = len(sets)
